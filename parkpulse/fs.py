@@ -39,6 +39,16 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def write_new_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create a file with the given bytes; fails if it already exists."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)

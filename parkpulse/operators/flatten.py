@@ -14,7 +14,7 @@ from parkpulse.functions.waits import wait_category
 from parkpulse.schemas import PARK_CATALOG_COLUMNS, RIDE_WAITS_COLUMNS
 
 # Columns kept beside the silver columns so later steps know where a row came from.
-RIDE_LINEAGE = ["file_path", "line_id"]
+RIDE_LINEAGE = ["file_path", "line_id", "landed_at"]
 PARK_LINEAGE = ["file_path", "line_no", "park_pos", "region"]
 
 

@@ -8,6 +8,8 @@ checkpoint location and return what a reader of that table sees.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from parkpulse.operators import catalog as cat
 from parkpulse.operators import enrich, fetch, landing, observations, summaries
 from parkpulse.operators.flatten import catalog_parks
 from parkpulse.operators.validation import catalog_offences, wait_offences
-from parkpulse.plans import refresh
+from parkpulse.plans import incremental, refresh, tables
 from parkpulse.schemas import RIDE_WAITS_COLUMNS
 from parkpulse.session import configure, work_root
 from parkpulse.sources.fetchlog import read_fetch_log
@@ -26,6 +28,7 @@ from parkpulse.sources.landed import (
     scan_catalog_lines as scan_catalog,
     scan_wait_lines as scan_waits,
     usable,
+    versions_as_of,
 )
 
 WAIT_FILES = "wait_files"
@@ -349,3 +352,67 @@ def ride_wait_rolling_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def wait_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return observations.wait_anomalies(observations.observations(ride_rows(spark, folder)))
+
+
+# ---- incremental maintenance ---------------------------------------------------
+
+
+def _table_as_of_cutoff(spark, folder, name):
+    """A ride-waits table built from the landing log as it stood at the check
+    cutoff (80% of the way through the landing times), standing in for the
+    table a scheduled job would already have."""
+    lines = wait_lines(spark, folder)
+    cutoff = incremental.cutoff_at(lines)
+    warehouse = work_root(spark, name)
+    refresh.refresh_ride_waits(versions_as_of(lines, cutoff), warehouse, keep_rejects=False)
+    return lines, warehouse
+
+
+def high_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    _, warehouse = _table_as_of_cutoff(spark, folder, "high_watermark")
+    mark = incremental.wait_watermark(spark, warehouse)
+    return spark.createDataFrame([(mark,)], "watermark TIMESTAMP")
+
+
+def incremental_bronze_scan(spark: SparkSession, folder: str) -> DataFrame:
+    lines, warehouse = _table_as_of_cutoff(spark, folder, "incremental_bronze_scan")
+    mark = incremental.wait_watermark(spark, warehouse)
+    return incremental.incremental_scan(lines, mark).select("line_id", "file_path", "snapshot_ts")
+
+
+def merge_wait_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    lines, warehouse = _table_as_of_cutoff(spark, folder, "merge_wait_snapshots")
+    mark = incremental.wait_watermark(spark, warehouse)
+    incremental.merge_waits(spark, warehouse, incremental.incremental_scan(lines, mark))
+    return refresh.read_ride_waits(spark, warehouse)
+
+
+def incremental_wait_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    lines, warehouse = _table_as_of_cutoff(spark, folder, "incremental_wait_refresh")
+    incremental.refresh_waits_incremental(lines, warehouse)
+    return refresh.read_ride_waits(spark, warehouse)
+
+
+def incremental_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    lines = catalog_lines(spark, folder)
+    cutoff = incremental.cutoff_at(lines)
+    warehouse = work_root(spark, "incremental_catalog_refresh")
+    refresh.refresh_park_catalog(versions_as_of(lines, cutoff), warehouse, keep_rejects=False)
+    incremental.refresh_catalog_incremental(lines, warehouse)
+    return refresh.read_park_catalog(spark, warehouse)
+
+
+def incremental_vs_full_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.reconcile(ride_rows(spark, folder), incremental_wait_refresh(spark, folder))
+
+
+def backfill_silver_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the first through the last date present over a full-refresh table."""
+    lines = wait_lines(spark, folder)
+    warehouse = work_root(spark, "backfill_silver_dates")
+    refresh.refresh_ride_waits(lines, warehouse, keep_rejects=False)
+    present = tables.dates(spark, refresh.waits_root(warehouse))
+    if present:
+        first, last = dt.date.fromisoformat(present[0]), dt.date.fromisoformat(present[-1])
+        incremental.backfill_waits(lines, warehouse, first, last)
+    return refresh.read_ride_waits(spark, warehouse)

@@ -19,13 +19,46 @@ SESSION_SETTINGS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs depend on and return the session."""
+    """Apply the runtime settings the jobs depend on, make the package
+    importable by executors, and return the session."""
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Distribute this package to the executors' Python workers (as
+    ``--py-files`` would), once per application.  Pandas functions used by the
+    streaming and learning jobs are imported there by reference."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import io
+    import os
+    import zipfile
+
+    from parkpulse import fs
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{checkpoint_root(spark)}/parkpulse-code/{app}-{uuid.uuid4().hex[:8]}/parkpulse.zip"
+    fs.write_new_bytes(spark, target, buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
