@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.operators import catalog as cat
-from parkpulse.operators import enrich, fetch, landing, observations, summaries
+from parkpulse.operators import enrich, fetch, graph, landing, observations, spatial, summaries
 from parkpulse.operators.flatten import catalog_parks
 from parkpulse.operators.validation import catalog_offences, wait_offences
-from parkpulse.plans import incremental, refresh, tables
+from parkpulse.plans import collector, incremental, refresh, tables
 from parkpulse.schemas import RIDE_WAITS_COLUMNS
-from parkpulse.session import configure, work_root
+from parkpulse.session import configure, ensure_checkpoint_dir, work_root
+from parkpulse.sources import bronze
 from parkpulse.sources.fetchlog import read_fetch_log
 from parkpulse.sources.landed import (
     classify_catalog_lines,
@@ -39,6 +40,7 @@ WATCHLIST = "watchlist"
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     configure(spark)
+    ensure_checkpoint_dir(spark)
     return read_landed(spark, f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -416,3 +418,42 @@ def backfill_silver_dates(spark: SparkSession, folder: str) -> DataFrame:
         first, last = dt.date.fromisoformat(present[0]), dt.date.fromisoformat(present[-1])
         incremental.backfill_waits(lines, warehouse, first, last)
     return refresh.read_ride_waits(spark, warehouse)
+
+
+# ---- bronze storage --------------------------------------------------------------
+
+
+def compact_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact both landed sources; returns what a reader of the compacted store sees."""
+    root = work_root(spark, "compact_bronze_files")
+    bronze.compact(_both_sources(spark, folder), root)
+    return bronze.read_compacted(spark, root).select("file_path", "line_no", "line")
+
+
+def collector_run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the logged collector runs over the landed history."""
+    base = work_root(spark, "collector_run_end_to_end")
+    return collector.replay_runs(
+        fetch_log(spark, folder), wait_lines(spark, folder), catalog_lines(spark, folder),
+        f"{base}/warehouse", f"{base}/landing",
+    )
+
+
+def company_park_components(spark: SparkSession, folder: str) -> DataFrame:
+    parks = catalog_parks(usable(_classified_catalog(spark, folder)))
+    return graph.components(parks)
+
+
+def nearest_park(spark: SparkSession, folder: str) -> DataFrame:
+    """Closest other park among the latest catalogs' usable locations."""
+    classified = _classified_catalog(spark, folder)
+    latest = cat.latest_parks(catalog_parks(usable(classified)), classified)
+    lat, lon = F.col("latitude"), F.col("longitude")
+    usable_spots = latest.where(
+        F.col("park_id").isNotNull() & lat.isNotNull() & lon.isNotNull()
+        & lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0))
+    )
+    first = usable_spots.groupBy("park_id").agg(
+        F.min_by(F.struct("latitude", "longitude"), F.struct("region", "line_no", "park_pos")).alias("p")
+    ).select("park_id", "p.latitude", "p.longitude")
+    return spatial.nearest(first)
