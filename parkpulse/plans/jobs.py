@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.operators import catalog as cat
-from parkpulse.operators import enrich, fetch, graph, landing, observations, spatial, summaries
+from parkpulse.operators import enrich, fetch, graph, landing, learn, observations, spatial, summaries
 from parkpulse.operators.flatten import catalog_parks
 from parkpulse.operators.validation import catalog_offences, wait_offences
 from parkpulse.plans import collector, incremental, refresh, tables
@@ -457,3 +457,32 @@ def nearest_park(spark: SparkSession, folder: str) -> DataFrame:
         F.min_by(F.struct("latitude", "longitude"), F.struct("region", "line_no", "park_pos")).alias("p")
     ).select("park_id", "p.latitude", "p.longitude")
     return spatial.nearest(first)
+
+
+# ---- learning ------------------------------------------------------------------------
+
+
+def wait_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit on all but the last day of observed waits, store the model, forecast the last day."""
+    obs = observations.observations(ride_rows(spark, folder)).where(F.col("wait").isNotNull())
+    train, test = learn.split_last_day(obs)
+    curve, levels = learn.fit_wait_forecast(train)
+    path = f"{work_root(spark, 'wait_time_forecast')}/model"
+    curve.write.mode("errorifexists").parquet(f"{path}/curve")
+    levels.write.mode("errorifexists").parquet(f"{path}/levels")
+    return learn.predict_wait(spark.read.parquet(f"{path}/curve"), spark.read.parquet(f"{path}/levels"), test)
+
+
+def ride_closure_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit closure rates on all but the last day of (open, next) pairs; score the last day."""
+    pairs = learn.closure_pairs(observations.observations(ride_rows(spark, folder)))
+    train, test = learn.split_last_day(pairs)
+    model = learn.fit_closure(train)
+    path = f"{work_root(spark, 'ride_closure_risk')}/model"
+    model.write.mode("errorifexists").parquet(path)
+    return learn.predict_closure(spark.read.parquet(path), test)
+
+
+def park_wait_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    vectors = learn.profile_vectors(_local_rows(spark, folder))
+    return learn.cluster_parks(vectors)[0]
