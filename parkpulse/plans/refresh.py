@@ -19,7 +19,7 @@ from parkpulse.schemas import (
     RIDE_WAITS_COLUMNS,
     RIDE_WAITS_TABLE,
 )
-from parkpulse.sources.landed import classify_catalog_lines, classify_wait_lines, rejected, usable
+from parkpulse.sources.landed import classify_catalog_lines, classify_wait_lines, usable
 
 # Stored beside the logical columns: the landed file each row came from, so
 # that later merges can replace a re-landed file's rows as a whole.
@@ -59,12 +59,13 @@ def silver_park_rows(lines: DataFrame, processed_at=None) -> DataFrame:
     return catalog_parks(usable(classify_catalog_lines(lines)), processed_at)
 
 
-def quarantine(classified: DataFrame, offences: DataFrame, warehouse: str, source: str) -> None:
-    """Keep rejected visible lines and uncastable values for inspection."""
+def quarantine(offences: DataFrame, warehouse: str, source: str) -> str:
+    """Keep rejected visible lines (field 'line' or 'partition', with the line
+    or the folder values) and uncastable values for inspection; returns the folder."""
     run = uuid.uuid4().hex[:12]
-    base = f"{warehouse.rstrip('/')}/quarantine/{source}/run={run}"
-    rejected(classified).write.mode("errorifexists").parquet(f"{base}/lines")
-    offences.write.mode("errorifexists").parquet(f"{base}/values")
+    path = f"{warehouse.rstrip('/')}/quarantine/{source}/run={run}"
+    offences.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def refresh_ride_waits(lines: DataFrame, warehouse: str, strict: bool = False, keep_rejects: bool = True) -> int:
@@ -73,14 +74,14 @@ def refresh_ride_waits(lines: DataFrame, warehouse: str, strict: bool = False, k
     Strict mode fails (before anything is written) when a value does not
     parse or cast.  The previous table stays readable on any failure.
     """
-    classified = classify_wait_lines(lines)
-    offences = wait_offences(classified)
+    offences = wait_offences(classify_wait_lines(lines))
     if strict:
         require_clean(offences, "ride waits")
     if keep_rejects:
-        quarantine(classified, offences, warehouse, "queue_times")
-    rows = ride_rows(usable(classified)).select(*STORED_RIDE_WAITS.fieldNames())
-    return tables.replace(rows, waits_root(warehouse), F.to_date("timestamp"), RIDE_WAITS_CLUSTER)
+        quarantine(offences, warehouse, "queue_times")
+    rows = ride_rows(usable(classify_wait_lines(lines, time_ordered=True)))
+    rows = rows.select(*STORED_RIDE_WAITS.fieldNames()).sortWithinPartitions(*RIDE_WAITS_CLUSTER)
+    return tables.replace(rows, waits_root(warehouse), F.to_date("timestamp"))
 
 
 def refresh_park_catalog(
@@ -92,7 +93,7 @@ def refresh_park_catalog(
     if strict:
         require_clean(offences, "park catalog")
     if keep_rejects:
-        quarantine(classified, offences, warehouse, "parks_metadata")
+        quarantine(offences, warehouse, "parks_metadata")
     rows = catalog_parks(usable(classified), processed_at).select(*STORED_PARK_CATALOG.fieldNames())
     return tables.replace(
         rows.withColumn("date", F.to_date("loaded_at")),

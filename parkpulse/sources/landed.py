@@ -49,14 +49,25 @@ def read_landed_ndjson(spark: SparkSession, root: str, source: str) -> DataFrame
     )
 
 
-def with_versions(lines: DataFrame) -> DataFrame:
+# A file path determines its partition values, so grouping by these keys is
+# grouping by file; leading with the minute lets a range partitioning on them
+# keep each task on a narrow slice of time.
+VERSION_KEYS = ["year", "month", "day", "hour", "minute", "file_path"]
+
+
+def with_versions(lines: DataFrame, time_ordered: bool = False) -> DataFrame:
     """Add ``visible`` (row of its file's current version) and ``snapshot_ts``.
 
-    One shuffle, on ``file_path``: every version of a file meets in one task.
-    A path holds one park's (or one region's) payload for one minute, so no
-    key is hot even when one park holds a large share of all rows.
+    One shuffle, keyed by file: every version of a file meets in one task.  A
+    path holds one park's (or one region's) payload for one minute, so no key
+    is hot even when one park holds a large share of all rows.  With
+    ``time_ordered`` the shuffle is a range partitioning on (minute folder,
+    file), which the window accepts as is; a date-partitioned write after it
+    then produces few files per date without another shuffle.
     """
-    latest = F.max("landed_at").over(Window.partitionBy("file_path"))
+    if time_ordered:
+        lines = lines.repartitionByRange(*VERSION_KEYS)
+    latest = F.max("landed_at").over(Window.partitionBy(*VERSION_KEYS))
     return lines.withColumn("visible", F.col("landed_at") == latest).withColumn(
         "snapshot_ts", partition_minute()
     )
@@ -75,13 +86,13 @@ def _count(arr: Column) -> Column:
     return F.when(arr.isNotNull(), F.size(arr))
 
 
-def classify_wait_lines(lines: DataFrame) -> DataFrame:
+def classify_wait_lines(lines: DataFrame, time_ordered: bool = False) -> DataFrame:
     """Landing-log rows of waits files with version, status and top-level facts.
 
     Adds ``visible, snapshot_ts, status, doc`` (the parsed VARIANT, NULL unless
     ok), ``park_id, lands_count, root_rides_count``.
     """
-    x = with_versions(lines).withColumn("_v", parse_line(F.col("line")))
+    x = with_versions(lines, time_ordered).withColumn("_v", parse_line(F.col("line")))
     x = x.withColumn("status", _status(F.col("_v")))
     doc = F.when(F.col("status") == "ok", F.col("_v"))
     x = x.withColumn("doc", doc).drop("_v")
@@ -94,13 +105,13 @@ def classify_wait_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_catalog_lines(lines: DataFrame) -> DataFrame:
+def classify_catalog_lines(lines: DataFrame, time_ordered: bool = False) -> DataFrame:
     """Landing-log rows of catalog files with version, status and entry facts.
 
     Adds ``visible, snapshot_ts, status, doc, region, entry_id, has_parks_key,
     parks_count``.
     """
-    x = with_versions(lines).withColumn("_v", parse_line(F.col("line")))
+    x = with_versions(lines, time_ordered).withColumn("_v", parse_line(F.col("line")))
     x = x.withColumn("status", _status(F.col("_v")))
     x = x.withColumn("doc", F.when(F.col("status") == "ok", F.col("_v"))).drop("_v")
     d = F.col("doc")
