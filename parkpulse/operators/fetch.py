@@ -16,6 +16,26 @@ from parkpulse.functions.time import minute_keys
 
 STATUSES = ["ok", "not_found", "http_error", "bad_json", "transport_error"]
 
+# Final outcome of every logged request, in DuckDB SQL over a view named
+# fetch_log: a statement of what request_outcomes computes, used in tests.
+FETCH_OUTCOMES_SQL = """
+WITH ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC) AS rn,
+           count(*) OVER (PARTITION BY request_id) AS n
+    FROM fetch_log
+)
+SELECT request_id, run_id, region, target, park_id, CAST(n AS INTEGER) AS attempts,
+       CASE WHEN outcome IN ('timeout', 'connect_error') THEN 'transport_error'
+            WHEN http_status = 404 THEN 'not_found'
+            WHEN http_status IS NOT NULL AND (http_status < 200 OR http_status > 299) THEN 'http_error'
+            WHEN body IS NULL OR NOT json_valid(body) THEN 'bad_json'
+            ELSE 'ok' END AS status,
+       http_status, sent_at AS finished_at
+FROM ranked
+WHERE rn = 1
+"""
+
 
 def classify_response(outcome: Column, http_status: Column, body: Column) -> Column:
     """Final status of a request from its last attempt."""

@@ -84,3 +84,17 @@ def test_concurrency_touching_intervals_overlap(spark):
             aid += 1
     prof = fetch.concurrency_profile(spark.createDataFrame(rows, FETCH_LOG)).first()
     assert (prof["requests"], prof["max_in_flight"], prof["span_seconds"]) == (3, 2, 5.0)
+
+
+def test_outcomes_match_reference_sql(spark, tmp_path):
+    import duckdb
+
+    log = _log(spark, [(rid, "park", 7, attempts) for rid, attempts, _, _ in CASES])
+    path = str(tmp_path / "fetch_log.parquet")
+    log.write.parquet(path)
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    con.sql(f"CREATE VIEW fetch_log AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    want = {r[0]: (r[5], r[6], r[7]) for r in con.sql(fetch.FETCH_OUTCOMES_SQL).fetchall()}
+    got = {r["request_id"]: (r["attempts"], r["status"], r["http_status"]) for r in fetch.request_outcomes(log).collect()}
+    assert got == want
