@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: instants are UTC, casts are ANSI, and a JSON
 # object that repeats a key keeps its last value (as most JSON readers do).
@@ -96,3 +96,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_root(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/parkpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    This cuts the lineage, and later steps survive the loss of the executors
+    that computed it.
+    """
+    path = f"{work_root(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
