@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def attach(large: DataFrame, small: DataFrame, key: str, how: str, row_bytes: int) -> DataFrame:
+def attach(large: DataFrame, small: DataFrame, key: str | list[str], how: str, row_bytes: int) -> DataFrame:
     """Join a usually small (already staged) table to rows that carry whole texts.
 
     The small side is broadcast only if its counted rows stay within
