@@ -48,7 +48,7 @@ def codewords(n: int, seed: int = 7) -> np.ndarray:
     up to six, else the most separated of many random codes."""
     if n <= 6:
         splits = range(1, 1 << max(0, n - 1)) if n > 1 else ()
-        return np.array([[1 if (s >> i) & 1 else -1 for s in splits] for i in range(n)], float).reshape(n, -1)
+        return np.array([[1 if (s >> i) & 1 else -1 for s in splits] for i in range(n)], float).reshape(n, len(splits))
     random, best, width = np.random.RandomState(seed), (-1, None), 8 * int(np.ceil(np.log2(n))) + 8
     for _ in range(200):
         code = random.choice([-1.0, 1.0], (n, width))
