@@ -65,9 +65,3 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    return bool(fs.rename(s, d))

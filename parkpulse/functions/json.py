@@ -20,8 +20,14 @@ OBJECT_START = r"^[ \t\r\n]*\{"
 
 
 def parse_line(line: Column) -> Column:
-    """The line as a VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(line)
+    """The line as a VARIANT, or NULL when it is not exactly one JSON value.
+
+    The parser stops after the first value and ignores what follows.  As the
+    only element of an array and as the only field of an object, a value with
+    anything but white space after it is an error in at least one of the two.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
+    return F.when(alone, F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))), "$.v", "variant"))
 
 
 def _at(v: Column, path: str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkpulse.functions.json import as_long, is_object_line, json_array, json_kind, json_scalar
+from parkpulse.functions.json import as_long, is_object_line, json_array, json_kind, json_scalar, parse_line
 from parkpulse.functions.time import minute_keys
 
 STATUSES = ["ok", "not_found", "http_error", "bad_json", "transport_error"]
@@ -43,7 +43,7 @@ def classify_response(outcome: Column, http_status: Column, body: Column) -> Col
         F.when(outcome.isin("timeout", "connect_error"), "transport_error")
         .when(http_status == 404, "not_found")
         .when(http_status.isNotNull() & ((http_status < 200) | (http_status > 299)), "http_error")
-        .when(F.try_parse_json(body).isNull(), "bad_json")
+        .when(parse_line(body).isNull(), "bad_json")
         .otherwise("ok")
     )
 
@@ -215,6 +215,12 @@ def catalog_lines(entries: DataFrame) -> DataFrame:
     )
 
 
+def last_write(lines: DataFrame) -> DataFrame:
+    """Of several requests that land the same file, the lines of the latest."""
+    winners = lines.groupBy("file_path").agg(F.max_by("request_id", F.struct("landed_at", "request_id")).alias("request_id"))
+    return lines.join(winners, ["file_path", "request_id"], "left_semi")
+
+
 def tag_payloads(outcomes: DataFrame) -> DataFrame:
     """Landing rows of usable park payloads, last write winning per file.
 
@@ -232,7 +238,8 @@ def tag_payloads(outcomes: DataFrame) -> DataFrame:
     )
     chosen = valid.join(winners, ["file_path", "request_id"], "left_semi")
     doc = F.try_parse_json(F.col("body"))
-    fields = F.from_json(F.col("body"), "map<string,variant>")
+    # Through VARIANT, a key that the object repeats is left once, with its last value.
+    fields = F.from_json(F.to_json(doc), "map<string,variant>")
     tagged = F.to_json(
         F.map_concat(
             F.map_filter(fields, lambda k, v: k != "park_id"),

@@ -1,20 +1,17 @@
-"""Connected groups of companies and parks linked by catalog listings.
-
-Min-label propagation on the bipartite company-park graph: every company
-starts with its own id as label; a park takes the smallest label of its
-companies, a company the smallest label of its parks; repeat until no label
-changes.  Each round is two aggregations over the distinct edges; lineage is
-cut with a checkpoint every round so long chains do not grow the plan.
-"""
+"""Connected groups of companies and parks linked by catalog listings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parkpulse.operators.components import connected_components
 from parkpulse.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
+
+def _node(kind: int, column: str) -> Column:
+    """Companies sort before parks, so a group's smallest node is a company."""
+    return F.struct(F.lit(kind).alias("kind"), F.col(column).cast("long").alias("id"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -22,21 +19,9 @@ def components(edges: DataFrame) -> DataFrame:
     component_id (smallest company id of its group), companies, parks."""
     ensure_checkpoint_dir(edges.sparkSession)
     links = edges.where(F.col("company_id").isNotNull() & F.col("park_id").isNotNull()).select(
-        "company_id", "park_id"
-    ).distinct().checkpoint()
-    company = links.select("company_id").distinct().select("company_id", F.col("company_id").alias("label"))
-    for _ in range(MAX_ROUNDS):
-        park = links.join(company, "company_id").groupBy("park_id").agg(F.min("label").alias("label"))
-        new_company = links.join(park, "park_id").groupBy("company_id").agg(F.min("label").alias("label")).checkpoint()
-        changed = new_company.join(company.withColumnRenamed("label", "old"), "company_id").where(
-            F.col("label") != F.col("old")
-        )
-        company = new_company
-        if changed.isEmpty():
-            break
-    park = links.join(company, "company_id").groupBy("park_id").agg(F.min("label").alias("component_id"))
-    sizes_c = company.groupBy(F.col("label").alias("component_id")).agg(F.count(F.lit(1)).alias("companies"))
-    sizes_p = park.groupBy("component_id").agg(F.count(F.lit(1)).alias("parks"))
-    return park.join(sizes_c, "component_id").join(sizes_p, "component_id").select(
-        "park_id", "component_id", "companies", "parks"
-    )
+        _node(0, "company_id").alias("company"), _node(1, "park_id").alias("park"))
+    nodes = connected_components(links).select("node.kind", "node.id", F.col("component.id").alias("component_id"))
+    sizes = nodes.groupBy("component_id").agg(
+        F.count(F.when(F.col("kind") == 0, 1)).alias("companies"), F.count(F.when(F.col("kind") == 1, 1)).alias("parks"))
+    return nodes.where("kind = 1").join(sizes, "component_id").select(
+        F.col("id").alias("park_id"), "component_id", "companies", "parks")

@@ -167,7 +167,12 @@ def cluster_parks(vectors: DataFrame, max_k: int = 4, seed: int = 11) -> tuple[D
     k = min(max_k, n)
     if k < 2:
         return vectors.select("park_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")), None
-    model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vectors)
+    rounds = 100
+    while True:
+        model = KMeans(k=k, seed=seed, maxIter=rounds, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vectors)
+        if model.summary.numIter < rounds:
+            break
+        rounds *= 4
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = model.transform(vectors).select("park_id", F.col("cluster").cast("int"), vector_to_array("features").alias("v"))
     centre_col = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])

@@ -170,14 +170,17 @@ def distinct_rides_per_day(rows: DataFrame) -> DataFrame:
 def stratified_sample(rows: DataFrame, per_group: int = 100, seed: int = 7, by: str = "park_id") -> DataFrame:
     """Up to ``per_group`` rows per group, drawn uniformly without replacement.
 
-    Every row gets an independent uniform key; a group's sample is its rows
+    Every row gets a uniform key, a hash of the seed and the row (which should
+    hold where it came from), so a seed repeats its draw whatever the layout of
+    the data; a group's sample is its rows
     with the ``per_group`` smallest keys.  To avoid sorting a large group in
     one task, rows are first thinned per group to those whose key falls below
     a threshold that keeps, with overwhelming probability, more than
     ``per_group`` rows; a group that keeps too few is redrawn from all its rows,
     so the result is exact, not capped.
     """
-    keyed = rows.where(F.col(by).isNotNull()).withColumn("_u", F.rand(seed))
+    keyed = rows.where(F.col(by).isNotNull()).withColumn(
+        "_u", F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(1 << 53)) / float(1 << 53))
     sizes = keyed.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
     # Expected kept rows: per_group + 8 standard deviations of headroom.
     target = float(per_group) + 8.0 * (per_group ** 0.5) + 8.0

@@ -30,7 +30,7 @@ def cutoff_at(lines: DataFrame, fraction: float = 0.8):
     if row["lo"] is None:
         return None
     micros = row["lo"] + int((row["hi"] - row["lo"]) * fraction)
-    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+    return dt.datetime(1970, 1, 1, tzinfo=dt.UTC) + dt.timedelta(microseconds=micros)
 
 
 def _latest_date_max(spark: SparkSession, root: str, schema, column: str):
@@ -54,15 +54,13 @@ def catalog_watermark(spark: SparkSession, warehouse: str):
 def pruned_lines(lines: DataFrame, watermark, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
     """Landed lines of files filed at or after ``watermark - lookback``.
 
-    The minute test runs on the partition columns, so on a folder-partitioned
-    landing it prunes whole folders.  A version never becomes visible before
-    the minute it is filed under, so ``landed_at >= start`` is a sound extra
-    filter that Parquet statistics can use to skip row groups.
+    The test runs on the partition columns alone, so on a folder-partitioned
+    landing it prunes whole folders.
     """
     if watermark is None:
         return lines
     start = F.lit(watermark - lookback).cast("timestamp")
-    return lines.where((F.col("landed_at") >= start) & (partition_minute() >= start))
+    return lines.where(partition_minute() >= start)
 
 
 def incremental_scan(lines: DataFrame, watermark, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
@@ -146,8 +144,8 @@ def backfill_waits(lines: DataFrame, warehouse: str, first: dt.date, last: dt.da
     current lines; dates in range without rows end up empty, others are untouched."""
     spark = lines.sparkSession
     days = [(first + dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
-    lo = F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp")
-    hi = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast("timestamp")
+    lo = F.lit(dt.datetime.combine(first, dt.time(), dt.UTC)).cast("timestamp")
+    hi = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), dt.UTC)).cast("timestamp")
     in_range = lines.where((partition_minute() >= lo) & (partition_minute() < hi))
     rows = ride_rows(usable(classify_wait_lines(in_range))).select(*refresh.STORED_RIDE_WAITS.fieldNames())
     return tables.overwrite_dates(rows, refresh.waits_root(warehouse), F.to_date("timestamp"), days, refresh.RIDE_WAITS_CLUSTER)

@@ -19,13 +19,14 @@ from parkpulse.operators.flatten import catalog_parks
 from parkpulse.operators.validation import catalog_offences, wait_offences
 from parkpulse.plans import collector, incremental, refresh, tables
 from parkpulse.schemas import RIDE_WAITS_COLUMNS
-from parkpulse.session import configure, ensure_checkpoint_dir, work_root
+from parkpulse.session import configure, ensure_checkpoint_dir, staged, work_root
 from parkpulse.sources import bronze
 from parkpulse.sources.fetchlog import read_fetch_log
 from parkpulse.sources.landed import (
     classify_catalog_lines,
     classify_wait_lines,
     read_landed,
+    rejected,
     scan_catalog_lines as scan_catalog,
     scan_wait_lines as scan_waits,
     usable,
@@ -74,11 +75,17 @@ def _classified_catalog(spark, folder):
 
 
 def scan_wait_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_waits(wait_lines(spark, folder))
+    """Classify every waits line; visible lines that are not usable are kept aside."""
+    lines = wait_lines(spark, folder)
+    refresh.quarantine(rejected(classify_wait_lines(lines)), work_root(spark, "scan_wait_lines"), "queue_times")
+    return scan_waits(lines)
 
 
 def scan_catalog_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_catalog(catalog_lines(spark, folder))
+    """Classify every catalog line; visible lines that are not usable are kept aside."""
+    lines = catalog_lines(spark, folder)
+    refresh.quarantine(rejected(classify_catalog_lines(lines)), work_root(spark, "scan_catalog_lines"), "parks_metadata")
+    return scan_catalog(lines)
 
 
 def silver_ride_waits(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,14 +207,17 @@ def fetch_concurrency_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    entries = fetch.catalog_entries(fetch.request_outcomes(fetch_log(spark, folder)))
+    """Land every fetched catalog as newline-delimited JSON; return its entries."""
+    entries = staged(fetch.catalog_entries(fetch.request_outcomes(fetch_log(spark, folder))), "catalog_entries")
+    bronze.land_ndjson(fetch.last_write(fetch.catalog_lines(entries)), work_root(spark, "catalog_ingest")).count()
     return entries.select("run_id", "region", "entry_pos", "entry_id", "entry_name", "has_parks_key", "parks_count")
 
 
 def tag_and_land_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return fetch.tag_payloads(fetch.request_outcomes(fetch_log(spark, folder))).select(
-        "file_path", "line_no", "request_id", "park_id", "line"
-    )
+    """Tag every usable payload, land it as newline-delimited JSON and return its lines."""
+    lines = staged(fetch.tag_payloads(fetch.request_outcomes(fetch_log(spark, folder))), "tagged_payloads")
+    bronze.land_ndjson(lines, work_root(spark, "tag_and_land_payloads")).count()
+    return lines.select("file_path", "line_no", "request_id", "park_id", "line")
 
 
 # ---- landing inventory ---------------------------------------------------------
@@ -313,7 +323,8 @@ def approx_distinct_rides_per_day(spark: SparkSession, folder: str) -> DataFrame
 
 
 def stratified_wait_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.stratified_sample(ride_rows(spark, folder), per_group=100, seed=7)
+    rows = refresh.silver_ride_rows(wait_lines(spark, folder))
+    return summaries.stratified_sample(rows, per_group=100, seed=7).select(*RIDE_WAITS_COLUMNS)
 
 
 def park_daily_summary(spark: SparkSession, folder: str) -> DataFrame:

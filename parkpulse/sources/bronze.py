@@ -7,6 +7,7 @@ wins), so a plain read of the folder sees only current versions.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pandas as pd
@@ -20,25 +21,37 @@ LANDED = "file_path STRING, lines BIGINT, bytes BIGINT"
 
 
 def _write_files(root: str):
+    """Rows sorted by (file_path, line_no) to one file per path.  A file stays
+    open across batches until the path changes."""
+
     def write(batches):
         import pyarrow.fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(root)
-        made: set[str] = set()
-        for pdf in batches:
-            out = []
-            for path, group in pdf.groupby("file_path", sort=False):
-                text = "".join(line + "\n" for line in group.sort_values("line_no")["line"])
-                target = f"{base.rstrip('/')}/{path}"
-                parent = target.rsplit("/", 1)[0]
-                if parent not in made:
-                    filesystem.create_dir(parent, recursive=True)
-                    made.add(parent)
-                data = text.encode("utf-8")
-                with filesystem.open_output_stream(target) as stream:
+        # Arrow knows Hadoop's names of the S3 client by the plain scheme.
+        filesystem, base = pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", root))
+        path, stream, lines, size = None, None, 0, 0
+        try:
+            for pdf in batches:
+                done = []
+                for new, group in pdf.groupby("file_path", sort=False):
+                    if new != path:
+                        if stream is not None:
+                            stream.close()
+                            done.append((path, lines, size))
+                        target = f"{base.rstrip('/')}/{new}"
+                        filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                        path, stream, lines, size = new, filesystem.open_output_stream(target), 0, 0
+                    data = "".join(line + "\n" for line in group["line"]).encode("utf-8")
                     stream.write(data)
-                out.append((path, len(group), len(data)))
-            yield pd.DataFrame(out, columns=["file_path", "lines", "bytes"])
+                    lines, size = lines + len(group), size + len(data)
+                yield pd.DataFrame(done, columns=["file_path", "lines", "bytes"])
+            if stream is not None:
+                stream.close()
+                stream = None
+                yield pd.DataFrame([(path, lines, size)], columns=["file_path", "lines", "bytes"])
+        finally:
+            if stream is not None:
+                stream.close()
 
     return write
 
@@ -57,41 +70,47 @@ def land_ndjson(lines: DataFrame, root: str) -> DataFrame:
     return grouped.mapInPandas(_write_files(root.rstrip("/")), LANDED)
 
 
-def read_ndjson_lines(spark: SparkSession, root: str, source: str) -> DataFrame:
-    """Landing-log rows of the files under ``root/source=<source>/``."""
-    from parkpulse.sources.landed import read_landed_ndjson
-
-    return read_landed_ndjson(spark, root, source)
-
-
 def _ddl(table: str) -> tuple[str, str]:
     data = ", ".join(f"{name} {'VARIANT' if kind == 'JSON' else kind}" for name, kind in BRONZE_TABLES[table])
     parts = ", ".join(f"{p} STRING" for p in PARTITION_COLUMNS)
     return f"{data}, {parts}", ", ".join(PARTITION_COLUMNS)
 
 
+def _declared_elsewhere(spark: SparkSession, table: str, location: str) -> bool:
+    """Whether the table exists over another folder.  A table that owns its data
+    is not ours to replace and fails the call."""
+    if not spark.catalog.tableExists(table):
+        return False
+    said = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    said_at, wanted = (re.sub(r"^file:/+", "/", p).rstrip("/") for p in (said.get("Location", ""), location))
+    if said_at == wanted:
+        return False
+    if said.get("Type") != "EXTERNAL":
+        raise ValueError(f"{table} exists and is no table over landed files")
+    return True
+
+
 def register_bronze_tables(spark: SparkSession, root: str, database: str = "raw") -> DataFrame:
     """Declare both bronze sources as tables over their landed folders.
 
-    Creates the namespace if missing, declares each table once (data columns,
-    then the five string partition columns), and discovers newly landed
-    partitions.  Re-running is harmless and moves no data.  Returns the
-    declared schema, one row per column.
+    Creates the namespace if missing, declares each table (data columns, then
+    the five string partition columns), and discovers newly landed partitions.
+    Re-running is harmless and moves no data; another ``root`` replaces the
+    declaration, not the files.  Returns the schema as the catalog holds it,
+    one row per column.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for table in BRONZE_TABLES:
-        columns, parts = _ddl(table)
-        location = f"{root.rstrip('/')}/source={table}"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING json "
-            f"PARTITIONED BY ({parts}) LOCATION '{location}'"
-        )
-        spark.sql(f"MSCK REPAIR TABLE {database}.{table}")
     rows = []
-    for table, data in BRONZE_TABLES.items():
-        declared = [(n, k, False) for n, k in data] + [(p, "STRING", True) for p in PARTITION_COLUMNS]
-        for pos, (name, kind, is_part) in enumerate(declared, start=1):
-            rows.append((table, pos, name, kind, is_part))
+    for name in BRONZE_TABLES:
+        columns, parts = _ddl(name)
+        table, location = f"{database}.{name}", f"{root.rstrip('/')}/source={name}"
+        if _declared_elsewhere(spark, table, location):
+            spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING json PARTITIONED BY ({parts}) LOCATION '{location}'")
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+        for position, column in enumerate(spark.catalog.listColumns(table), start=1):
+            kind = column.dataType.upper().replace("VARIANT", "JSON")
+            rows.append((name, position, column.name, kind, column.isPartition))
     return spark.createDataFrame(
         rows, "table_name STRING, position INT, column_name STRING, data_type STRING, is_partition BOOLEAN"
     )

@@ -30,7 +30,7 @@ class TransportError(Exception):
 
 
 def urllib_transport(url: str, timeout: float):
-    import socket
+    import http.client
     import urllib.error
     import urllib.request
 
@@ -39,7 +39,7 @@ def urllib_transport(url: str, timeout: float):
             return resp.status, resp.read().decode("utf-8", "replace")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", "replace")
-    except (urllib.error.URLError, socket.timeout, TimeoutError, ConnectionError) as err:
+    except (OSError, http.client.HTTPException) as err:
         raise TransportError(str(err)) from err
 
 
@@ -53,6 +53,8 @@ def fetch_one(url: str, transport, attempts: int = 3, wait_seconds: float = 2.0,
                 return "transport_error", None, n, None
             time.sleep(wait_seconds)
             continue
+        except Exception:  # such as an unusable URL: trying again would not help, and other requests go on
+            return "transport_error", None, n, None
         if code == 404:
             return "not_found", code, n, body
         if not 200 <= code <= 299:
@@ -73,7 +75,11 @@ def fetch_documents(
     timeout: float = 10.0,
     concurrency: int = 10,
 ) -> DataFrame:
-    """Fetch ``url`` of every (request_id, url) row; one result row per request."""
+    """Fetch ``url`` of every (request_id, url) row; one result row per request.
+
+    At most ``concurrency`` requests are in flight in all, so one task makes
+    them; an error of any kind stays with its request.
+    """
 
     def run(batches):
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
@@ -94,4 +100,4 @@ def fetch_documents(
                     }
                 )
 
-    return requests.select("request_id", "url").mapInPandas(run, FETCHED)
+    return requests.select("request_id", "url").coalesce(1).mapInPandas(run, FETCHED)

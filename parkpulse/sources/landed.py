@@ -27,10 +27,9 @@ def read_landed_ndjson(spark: SparkSession, root: str, source: str) -> DataFrame
     file's modification time and ``line_no`` the line's position in its file."""
     base = f"{root.rstrip('/')}/source={source}"
     files = (
-        spark.read.option("wholetext", "true")
-        .option("basePath", base)
+        spark.read.option("basePath", base)
         .schema("value STRING, year STRING, month STRING, day STRING, hour STRING, minute STRING")
-        .text(base)
+        .text(base, wholetext=True)
         .select(
             "*",
             F.col("_metadata.file_path").alias("_abs"),

@@ -278,7 +278,9 @@ def _emit_windows(spark, partial_root, out_root, lo, hi, window, lateness):
     old = tables.read(spark, out_root, WINDOWS, with_date=True).where(
         F.col("date").isin([dt.date.fromisoformat(d) for d in dates])
     ).drop("date")
-    tables.overwrite_dates(old.unionByName(final.select(*WINDOWS.fieldNames())), out_root, F.to_date("window_start"), dates)
+    # A window written before (a retried batch, a second closing) is replaced.
+    kept = old.join(final.select("park_id", "window_start"), ["park_id", "window_start"], "left_anti")
+    tables.overwrite_dates(kept.unionByName(final.select(*WINDOWS.fieldNames())), out_root, F.to_date("window_start"), dates)
 
 
 def start_windowed_waits(
