@@ -12,13 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkpulse.llm.common import attach, read_table
+from parkpulse.llm.common import attach, prepare, read_table
 from parkpulse.llm.langid import UNDETERMINED, language_of, learn_languages
 from parkpulse.llm.ngram_join import ngram_duplicates
 from parkpulse.llm.packing import packed_sequences
 from parkpulse.llm.pii import mask_personal_data
 from parkpulse.llm.quality import learn_quality, quality_of
-from parkpulse.session import configure, staged
+from parkpulse.session import staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,27 +29,27 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is found and not ambiguous."""
-    configure(spark)
+    prepare(spark)
     found = language_of(F.col("text"), learn_languages(docs))
     return docs.withColumn("_found", found).where((F.col("_found.lang_pred") != UNDETERMINED) & ~F.col("_found.ambiguous")).drop("_found")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates."""
-    configure(spark)
+    prepare(spark)
     copies = staged(ngram_duplicates(docs).where("doc_id != component_id").select("doc_id"), "copies")
     return attach(docs, copies, "doc_id", "left_anti", 16)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data masked in their texts."""
-    configure(spark)
+    prepare(spark)
     return mask_personal_data(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every document's tokens in sequences of 4096."""
-    configure(spark)
+    prepare(spark)
     return packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

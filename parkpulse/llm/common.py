@@ -15,9 +15,16 @@ BROADCAST_BYTES = 32 << 20
 """Largest estimated size of a table that ``attach`` sends to every executor."""
 
 
+def prepare(spark: SparkSession) -> None:
+    """Set up the session: whole texts travel to Python a thousand at a time, as
+    ten thousand long ones would take too much memory."""
+    configure(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table of ``folder``, with the session set up for the operators."""
-    configure(spark)
+    prepare(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -33,6 +33,9 @@ BITS_ALIKE = 95
 """Of 128 one-bit hashes, two sets at the threshold agree in 112 on average;
 fewer than 95 are four and a half standard deviations away."""
 
+KNOWN_WORDS = 200_000
+"""Word hashes that a task remembers before it starts anew."""
+
 CELL = 2048
 PIVOTS = 64
 
@@ -46,18 +49,15 @@ class _WordHashes(dict):
         return found
 
 
-_hashes = _WordHashes()
-
-
-def ngram_set(text: str) -> np.ndarray:
+def ngram_set(text: str, known: _WordHashes) -> np.ndarray:
     """Sorted hashes of the distinct n-grams of words: ASCII letters in lower
     case, parted by ASCII white space.  A shorter text is one n-gram."""
     words = text.encode("utf-8", "replace").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    if len(_hashes) > 500_000:
-        _hashes.clear()
-    hashed = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    hashed = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     size = min(WORDS, len(words))
     n = len(words) - size + 1
     grams = np.full(n, size, np.uint64)
@@ -81,10 +81,11 @@ def _signature(grams: np.ndarray) -> tuple[bytes, list[int], list[int]]:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = _WordHashes()
     for ids, texts in text_slices(batches):
         sizes, prints, bands, bits = [], [], [], []
         for text in texts:
-            grams = ngram_set(text)
+            grams = ngram_set(text, known)
             sizes.append(len(grams))
             found = _signature(grams) if len(grams) else (None, None, None)
             for column, value in zip((prints, bands, bits), found, strict=True):
@@ -96,8 +97,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = _WordHashes()
     for ids, texts in text_slices(batches):
-        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([ngram_set(t).tobytes() for t in texts], pa.binary())], ["doc_id", "grams"])
+        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([ngram_set(t, known).tobytes() for t in texts], pa.binary())], ["doc_id", "grams"])
 
 
 class _Node:
