@@ -25,9 +25,11 @@ def parse_line(line: Column) -> Column:
     The parser stops after the first value and ignores what follows.  As the
     only element of an array and as the only field of an object, a value with
     anything but white space after it is an error in at least one of the two.
+    Both checks only skim the text.
     """
-    alone = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
-    return F.when(alone, F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))), "$.v", "variant"))
+    alone = (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull()
+    return F.when(alone, F.try_parse_json(line))
 
 
 def _at(v: Column, path: str) -> Column:

@@ -23,6 +23,7 @@ from parkpulse.session import configure, ensure_checkpoint_dir, staged, work_roo
 from parkpulse.sources import bronze
 from parkpulse.sources.fetchlog import read_fetch_log
 from parkpulse.sources.landed import (
+    classified_facts,
     classify_catalog_lines,
     classify_wait_lines,
     read_landed,
@@ -76,16 +77,16 @@ def _classified_catalog(spark, folder):
 
 def scan_wait_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every waits line; visible lines that are not usable are kept aside."""
-    lines = wait_lines(spark, folder)
-    refresh.quarantine(rejected(classify_wait_lines(lines)), work_root(spark, "scan_wait_lines"), "queue_times")
-    return scan_waits(lines)
+    facts = staged(classified_facts(classify_wait_lines(wait_lines(spark, folder))), "scan_wait_lines")
+    refresh.quarantine(rejected(facts), work_root(spark, "scan_wait_lines"), "queue_times")
+    return scan_waits(facts)
 
 
 def scan_catalog_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every catalog line; visible lines that are not usable are kept aside."""
-    lines = catalog_lines(spark, folder)
-    refresh.quarantine(rejected(classify_catalog_lines(lines)), work_root(spark, "scan_catalog_lines"), "parks_metadata")
-    return scan_catalog(lines)
+    facts = staged(classified_facts(_classified_catalog(spark, folder)), "scan_catalog_lines")
+    refresh.quarantine(rejected(facts), work_root(spark, "scan_catalog_lines"), "parks_metadata")
+    return scan_catalog(facts)
 
 
 def silver_ride_waits(spark: SparkSession, folder: str) -> DataFrame:

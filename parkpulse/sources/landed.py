@@ -141,9 +141,16 @@ def rejected(classified: DataFrame) -> DataFrame:
     )
 
 
-def scan_wait_lines(lines: DataFrame) -> DataFrame:
+def classified_facts(classified: DataFrame) -> DataFrame:
+    """Classified lines without their parsed documents; only rejected lines keep
+    their text, so that the facts can be stored and read twice."""
+    kept = F.when(F.col("visible") & (F.col("status") != "ok"), F.col("line"))
+    return classified.drop("doc").withColumn("line", kept)
+
+
+def scan_wait_lines(classified: DataFrame) -> DataFrame:
     """Every waits landing-log row, classified (public view)."""
-    return classify_wait_lines(lines).select(
+    return classified.select(
         "line_id", "file_path", "visible", "snapshot_ts", "status",
         F.col("park_id").cast("bigint"),
         F.col("lands_count").cast("int"),
@@ -151,9 +158,9 @@ def scan_wait_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_catalog_lines(lines: DataFrame) -> DataFrame:
+def scan_catalog_lines(classified: DataFrame) -> DataFrame:
     """Every catalog landing-log row, classified (public view)."""
-    return classify_catalog_lines(lines).select(
+    return classified.select(
         "line_id", "file_path", "line_no", "visible", "snapshot_ts", "status",
         "entry_id", "has_parks_key", F.col("parks_count").cast("int"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from parkpulse.plans import refresh, tables
 from parkpulse.schemas import PARK_CATALOG_COLUMNS, RIDE_WAITS_COLUMNS
-from parkpulse.sources.landed import scan_wait_lines
+from parkpulse.sources.landed import classify_wait_lines, scan_wait_lines
 from tests.conftest import landed_lines
 from tests.fixtures import CATALOG_LINES, CATALOG_PATH, WAIT_FILES
 
@@ -121,7 +121,7 @@ def test_scan_classifies_versions(spark):
             ("source=queue_times/year=2025/month=03/day=07/hour=04/minute=60/park_1.json", ['{"park_id":1}'], late),
         ],
     )
-    got = {r["line_id"]: r for r in scan_wait_lines(lines).collect()}
+    got = {r["line_id"]: r for r in scan_wait_lines(classify_wait_lines(lines)).collect()}
     assert (got[1]["visible"], got[1]["status"], got[1]["lands_count"], got[1]["root_rides_count"]) == (False, "ok", 0, 2)
     assert (got[2]["visible"], got[2]["park_id"], got[2]["lands_count"]) == (True, 10, None)
     assert got[3]["status"] == "not_object"
