@@ -24,9 +24,12 @@ from parkpulse.session import staged
 
 PROJECTIONS = 64
 ROW_BLOCK, QUERY_BLOCK = 16_384, 4_096
-CERTAINTY = 2.0
+FIRST = 10
+"""Rows verified first, for each neighbour asked for."""
+CERTAINTY = 1.0
 """Standard deviations below the expected collisions of a true neighbour at
-which a row is still verified: 2 keeps about 98 of 100."""
+which a row is still verified.  Projections at right angles vary less than
+independent ones, so that 1 keeps over 99 of 100."""
 
 
 class CollisionIndex:
@@ -45,8 +48,10 @@ class CollisionIndex:
             planes = np.linalg.qr(planes)[0] * math.sqrt(lifted.shape[1])
         self.planes = planes
         projected = lifted @ planes
-        self.order = [np.argsort(c, kind="stable") for c in projected.T]
-        self.sorted = [c[o] for c, o in zip(projected.T, self.order, strict=True)]
+        self.sorted = np.sort(projected.T, axis=1)
+        # Where each row stands in each sorted array: it is in a window if its
+        # place is, which numpy tests for all rows at once.
+        self.place = np.argsort(np.argsort(projected.T, axis=1), axis=1).astype(np.uint16 if len(rows) < 1 << 16 else np.uint32)
 
     def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the rows verified and their inner products."""
@@ -54,22 +59,23 @@ class CollisionIndex:
         centres = unit @ self.planes[:-1]
         for query, direction, centre in zip(queries, unit, centres, strict=True):
             count = self._collisions(centre, 0.5)
-            first = np.argpartition(-count, min(4 * k, len(count) - 1))[: 4 * k].astype(np.int64)
+            first = np.argpartition(-count, min(FIRST * k, len(count) - 1))[: FIRST * k].astype(np.int64)
             near = np.sort(self.rows[first] @ direction)[::-1][min(k, len(first)) - 1] / self.norm
             distance = math.sqrt(max(2 - 2 * near, 1e-12))
             # A row at this distance falls into a window of this width with chance 0.68.
             count = self._collisions(centre, distance)
             expected = 0.683 * PROJECTIONS
             asked = expected - CERTAINTY * math.sqrt(expected * (1 - 0.683))
-            found = np.union1d(np.flatnonzero(count >= asked), first)
+            near_enough = count >= asked
+            near_enough[first] = True
+            found = np.flatnonzero(near_enough)
             yield found, self.rows[found] @ query
 
     def _collisions(self, centre: np.ndarray, width: float) -> np.ndarray:
-        count = np.zeros(len(self.rows), np.int16)
-        for c, values, order in zip(centre.tolist(), self.sorted, self.order, strict=True):
-            low, high = values.searchsorted((c - width, c + width))
-            count[order[low:high]] += 1
-        return count
+        ends = np.array([v.searchsorted((c - width, c + width)) for c, v in zip(centre.tolist(), self.sorted, strict=True)])
+        low, size = ends[:, :1].astype(self.place.dtype), (ends[:, 1:] - ends[:, :1]).astype(self.place.dtype)
+        # Places before the window wrap round to large numbers.
+        return (self.place - low < size).view(np.uint8).sum(0, dtype=np.uint8).astype(np.int16)
 
 
 def _search_cells(k: int):
