@@ -55,7 +55,10 @@ def request_outcomes(log: DataFrame) -> DataFrame:
         F.struct("run_id", "region", "target", "park_id", "outcome", "http_status", "sent_at", "body"), "attempt"
     )
     agg = log.groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("attempts"), final.alias("f"))
-    f = lambda name: F.col(f"f.{name}")
+
+    def f(name: str) -> Column:
+        return F.col(f"f.{name}")
+
     return agg.select(
         "request_id",
         f("run_id").alias("run_id"),
