@@ -9,7 +9,7 @@ so a park with many rides never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkpulse.functions.waits import wait_category
@@ -31,19 +31,32 @@ def observations(rows: DataFrame) -> DataFrame:
     return obs.where(F.col("state").isNotNull())
 
 
-def current_board(rows: DataFrame) -> DataFrame:
-    """Latest status and wait of every ride (rows at its greatest timestamp)."""
+def _latest(rows: DataFrame, *per: Column) -> DataFrame:
+    """What the rows at a ride's greatest timestamp say, for each value of ``per``."""
     per_ts = keyed_rides(rows).groupBy(*RIDE, "timestamp").agg(
         F.bool_or("is_open").alias("is_open"), F.max("wait_time").alias("wait_time")
     )
-    latest = per_ts.groupBy(*RIDE).agg(F.max_by(F.struct("timestamp", "is_open", "wait_time"), "timestamp").alias("b"))
-    return latest.select(
-        *RIDE,
-        F.col("b.timestamp").alias("timestamp"),
-        F.col("b.is_open").alias("is_open"),
-        F.col("b.wait_time").alias("wait_time"),
-        wait_category(F.col("b.wait_time")).alias("wait_time_category"),
-    )
+    latest = per_ts.groupBy(*RIDE, *per).agg(F.max_by(F.struct("timestamp", "is_open", "wait_time"), "timestamp").alias("b"))
+    return latest.select(*RIDE, "b.*")
+
+
+def current_board(rows: DataFrame) -> DataFrame:
+    """Latest status and wait of every ride (rows at its greatest timestamp)."""
+    return _latest(rows).withColumn("wait_time_category", wait_category(F.col("wait_time")))
+
+
+def last_of_day(rows: DataFrame) -> DataFrame:
+    """Each ride's last observation of every day; the board of these rows is the
+    board of all rows."""
+    return _latest(rows, F.to_date("timestamp"))
+
+
+def turns_of_day(obs: DataFrame) -> DataFrame:
+    """Each day's first observation of a ride and those that differ from the one
+    before; the status changes of these rows are those of all observations."""
+    day = Window.partitionBy(*RIDE, F.to_date("timestamp")).orderBy("timestamp")
+    marked = obs.select(*RIDE, "timestamp", "state", F.lag("state").over(day).alias("prev"))
+    return marked.where(F.col("prev").isNull() | (F.col("prev") != F.col("state"))).drop("prev")
 
 
 def status_changes(obs: DataFrame) -> DataFrame:

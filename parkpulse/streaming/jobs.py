@@ -9,21 +9,25 @@ rows, so it is never applied twice.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from parkpulse import fs
-from parkpulse.functions.json import as_long, is_object_line, json_scalar, parse_line
 from parkpulse.functions.time import partition_minute
-from parkpulse.functions.waits import wait_category
 from parkpulse.operators import fetch
 from parkpulse.operators.flatten import ride_rows
+from parkpulse.operators.observations import (
+    RIDE,
+    current_board,
+    keyed_rides,
+    last_of_day,
+    observations,
+    status_changes,
+    turns_of_day,
+)
 from parkpulse.plans import incremental, refresh, tables
 from parkpulse.sources.landed import classify_catalog_lines, classify_wait_lines
 
@@ -34,8 +38,8 @@ def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=FIVE_MINUTES)
 
 
-def _start(frame: DataFrame, apply, checkpoint: str, once: bool, mode: str = "append") -> StreamingQuery:
-    writer = frame.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint)
+def _start(frame: DataFrame, apply, checkpoint: str, once: bool) -> StreamingQuery:
+    writer = frame.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
 
 
@@ -78,160 +82,84 @@ def start_catalog_refresh(stream: DataFrame, warehouse: str, checkpoint: str, on
     return _start(stream, apply, checkpoint, once)
 
 
-# ---- per-ride state: live board and closure alerts ----------------------------
-
-
-def stream_ride_rows(stream: DataFrame) -> DataFrame:
-    """Ride rows of a stream of landed lines, each with its version's ``landed_at``.
-
-    No window is possible on a stream, so every version yields rows and the
-    stateful steps below keep, per ride and snapshot, the newest version.
-    """
-    x = stream.withColumn("snapshot_ts", partition_minute()).withColumn("_v", parse_line(F.col("line")))
-    ok = F.col("snapshot_ts").isNotNull() & F.col("_v").isNotNull() & is_object_line(F.col("line"))
-    x = x.withColumn("doc", F.when(ok, F.col("_v"))).drop("_v")
-    x = x.withColumn("park_id", as_long(json_scalar(F.col("doc"), "$.park_id")))
-    rows = ride_rows(x.where(F.col("doc").isNotNull()))
-    return rows.where(F.col("park_id").isNotNull() & F.col("ride_id").isNotNull())
-
-
-def _observation(group: pd.DataFrame):
-    """(state, wait) of one version's rows of a ride at one snapshot: open if any
-    row is open, closed if all known rows are closed, None if none is known."""
-    opens = group["is_open"].dropna()
-    is_open = None if opens.empty else bool(opens.astype(bool).any())
-    waits = group["wait_time"].dropna()
-    return is_open, (None if waits.empty else int(waits.max()))
-
-
-def _versions(pdf: pd.DataFrame):
-    for (ts, landed), g in pdf.groupby(["timestamp", "landed_at"], sort=True):
-        yield pd.Timestamp(ts).to_pydatetime(), pd.Timestamp(landed).to_pydatetime(), g
+# ---- live board and alerts -----------------------------------------------------
 
-
-BOARD_STATE = "timestamp TIMESTAMP, landed_at TIMESTAMP, is_open BOOLEAN, wait_time BIGINT"
-BOARD_OUT = "park_id BIGINT, ride_id BIGINT, timestamp TIMESTAMP, is_open BOOLEAN, wait_time BIGINT"
-BOARD_SCHEMA = T.StructType(
+OBSERVED = T.StructType(
     [
+        T.StructField("file_path", T.StringType()),
         T.StructField("park_id", T.LongType()),
         T.StructField("ride_id", T.LongType()),
         T.StructField("timestamp", T.TimestampType()),
         T.StructField("is_open", T.BooleanType()),
         T.StructField("wait_time", T.LongType()),
-        T.StructField("wait_time_category", T.StringType()),
     ]
 )
+LAST_OF_DAY = T.StructType(OBSERVED.fields[1:])
+TURNS = T.StructType([*OBSERVED.fields[1:4], T.StructField("state", T.BooleanType())])
 
 
-def _board_update(key, batches, state):
-    best = state.get if state.exists else None
-    changed = False
-    for pdf in batches:
-        for ts, landed, g in _versions(pdf):
-            if best is None or ts > best[0] or (ts == best[0] and landed >= best[1]):
-                is_open, wait = _observation(g)
-                best = (ts, landed, is_open, wait)
-                changed = True
-    if changed:
-        state.update(best)
-        yield pd.DataFrame(
-            [{"park_id": key[0], "ride_id": key[1], "timestamp": best[0], "is_open": best[2], "wait_time": best[3]}]
-        )
-
-
-def _replace_keys(spark: SparkSession, root: str, schema: T.StructType, fresh: DataFrame, keys: list[str], date_col: str):
-    old = tables.read(spark, root, schema)
-    merged = old.join(fresh.select(*keys).distinct(), keys, "left_anti").unionByName(fresh.select(*schema.fieldNames()))
-    tables.replace(merged, root, F.to_date(date_col))
-
+def _dates(frame: DataFrame, column: str) -> list[dt.date]:
+    return sorted(r[0] for r in frame.select(F.to_date(column)).distinct().collect() if r[0] is not None)
 
-def start_wait_board(stream: DataFrame, warehouse: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Live board: per ride, the observation at its latest snapshot.  A late file
-    with an older time never replaces a newer observation; a re-landed file for
-    the same minute replaces that minute's observation.  State is per ride."""
-    rows = stream_ride_rows(stream).select("park_id", "ride_id", "timestamp", "landed_at", "is_open", "wait_time")
-    updates = rows.groupBy("park_id", "ride_id").applyInPandasWithState(
-        _board_update, BOARD_OUT, BOARD_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    root = _live_root(warehouse, "wait_board")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("wait_time_category", wait_category(F.col("wait_time")))
-        _replace_keys(batch.sparkSession, root, BOARD_SCHEMA, fresh, ["park_id", "ride_id"], "timestamp")
+def _read_dates(spark: SparkSession, root: str, schema: T.StructType, dates: list[dt.date]) -> DataFrame:
+    return tables.read(spark, root, schema, with_date=True).where(F.col("date").isin(dates)).drop("date")
 
-    return _start(updates, apply, checkpoint, once, mode="update")
 
+def _observe(batch: DataFrame, root: str) -> list[dt.date]:
+    """Replace, file by file, what the table under ``root`` holds of each ride.
 
-def read_board(spark: SparkSession, warehouse: str) -> DataFrame:
-    return tables.read(spark, _live_root(warehouse, "wait_board"), BOARD_SCHEMA)
+    A ride that a re-landed file no longer reports goes with the file's earlier
+    version.  Returns the dates that the batch touched.
+    """
+    spark = batch.sparkSession
+    scanned = _current_in_batch(batch, classify_wait_lines)
+    dates = _dates(scanned, "snapshot_ts")
+    if dates:
+        fresh = keyed_rides(ride_rows(scanned)).groupBy("file_path", *RIDE, "timestamp").agg(
+            F.bool_or("is_open").alias("is_open"), F.max("wait_time").alias("wait_time")
+        )
+        kept = _read_dates(spark, root, OBSERVED, dates).join(scanned.select("file_path").distinct(), "file_path", "left_anti")
+        tables.overwrite_dates(kept.unionByName(fresh), root, F.to_date("timestamp"), dates)
+    return dates
 
 
-ALERT_STATE = "history STRING"
-ALERT_OUT = "park_id BIGINT, ride_id BIGINT, changed_at TIMESTAMP, from_open BOOLEAN, to_open BOOLEAN"
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("park_id", T.LongType()),
-        T.StructField("ride_id", T.LongType()),
-        T.StructField("changed_at", T.TimestampType()),
-        T.StructField("from_open", T.BooleanType()),
-        T.StructField("to_open", T.BooleanType()),
-    ]
-)
+def _start_daily(stream: DataFrame, root: str, schema: T.StructType, summary, checkpoint: str, once: bool) -> StreamingQuery:
+    """Keep, for each date, a ``summary`` of that date's observations.  A batch
+    rewrites only the dates of its files, however long the history is."""
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        dates = _observe(batch, f"{root}/_observations")
+        if dates:
+            rows = _read_dates(batch.sparkSession, f"{root}/_observations", OBSERVED, dates)
+            tables.overwrite_dates(summary(rows).select(*schema.fieldNames()), root, F.to_date("timestamp"), dates)
 
-def _micros(t: dt.datetime) -> int:
-    return (t - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    return _start(stream, apply, checkpoint, once)
 
 
-def _from_micros(m: int) -> dt.datetime:
-    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=m)
+def start_wait_board(stream: DataFrame, warehouse: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Live board: each ride's last observation of every day; :func:`read_board`
+    picks the latest.  Versions of a file are expected in landing order."""
+    return _start_daily(stream, _live_root(warehouse, "wait_board"), LAST_OF_DAY, last_of_day, checkpoint, once)
 
 
-def _alert_update(key, batches, state):
-    """Per ride: the observed state at each snapshot (newest version wins); all
-    openings and closings are re-derived, so a late snapshot between two known
-    ones corrects the alerts around it.  A row with NULL ``changed_at`` marks a
-    ride whose alerts were recomputed and turned out empty."""
-    history = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for ts, landed, g in _versions(pdf):
-            k, lm = str(_micros(ts)), _micros(landed)
-            if k not in history or lm >= history[k][0]:
-                history[k] = [lm, _observation(g)[0]]
-    state.update((json.dumps(history),))
-    known = sorted((int(k), v[1]) for k, v in history.items() if v[1] is not None)
-    out = [
-        {"park_id": key[0], "ride_id": key[1], "changed_at": _from_micros(t), "from_open": p, "to_open": s}
-        for (_, p), (t, s) in zip(known, known[1:])
-        if p != s
-    ]
-    if not out:
-        out = [{"park_id": key[0], "ride_id": key[1], "changed_at": None, "from_open": None, "to_open": None}]
-    yield pd.DataFrame(out)
+def read_board(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Latest status and wait of every ride."""
+    return current_board(tables.read(spark, _live_root(warehouse, "wait_board"), LAST_OF_DAY))
 
 
 def start_closure_alerts(stream: DataFrame, warehouse: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Alert table of ride openings and closings, kept from per-ride state."""
-    rows = stream_ride_rows(stream).select("park_id", "ride_id", "timestamp", "landed_at", "is_open", "wait_time")
-    updates = rows.groupBy("park_id", "ride_id").applyInPandasWithState(
-        _alert_update, ALERT_OUT, ALERT_STATE, "update", GroupStateTimeout.NoTimeout
+    """Openings and closings: each day's first known state of a ride and every
+    turn after it; :func:`read_alerts` joins the days.  Versions of a file are
+    expected in landing order."""
+    return _start_daily(
+        stream, _live_root(warehouse, "closure_alerts"), TURNS, lambda rows: turns_of_day(observations(rows)), checkpoint, once
     )
-    root = _live_root(warehouse, "closure_alerts")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        old = tables.read(spark, root, ALERT_SCHEMA)
-        touched = batch.select("park_id", "ride_id").distinct()
-        merged = old.join(touched, ["park_id", "ride_id"], "left_anti").unionByName(
-            batch.where(F.col("changed_at").isNotNull()).select(*ALERT_SCHEMA.fieldNames())
-        )
-        tables.replace(merged, root, F.to_date("changed_at"))
-
-    return _start(updates, apply, checkpoint, once, mode="update")
 
 
 def read_alerts(spark: SparkSession, warehouse: str) -> DataFrame:
-    return tables.read(spark, _live_root(warehouse, "closure_alerts"), ALERT_SCHEMA)
+    """Every opening and closing so far."""
+    return status_changes(tables.read(spark, _live_root(warehouse, "closure_alerts"), TURNS))
 
 
 # ---- fifteen-minute park waits with allowed lateness --------------------------
@@ -255,29 +183,31 @@ WINDOWS = T.StructType(
 )
 
 
-def _high_water(spark: SparkSession, root: str):
+def _high_water(spark: SparkSession, root: str) -> int | None:
+    """Newest landing time seen so far, in microseconds since 1970."""
     names = [n for n in fs.list_names(spark, f"{root}/_progress") if n.isdigit()]
     if not names:
         return None
-    return _from_micros(int(fs.read_text(spark, f"{root}/_progress/{max(names)}")))
+    return int(fs.read_text(spark, f"{root}/_progress/{max(names)}"))
 
 
 def _emit_windows(spark, partial_root, out_root, lo, hi, window, lateness):
-    """Write the windows whose closing time (start + window + lateness) lies in [lo, hi)."""
-    close = F.col("window_start") + F.expr(f"INTERVAL {int((window + lateness).total_seconds())} SECONDS")
-    cond = close < F.lit(hi).cast("timestamp")
+    """Write the windows whose closing time (start + window + lateness) lies in
+    [lo, hi), in microseconds since 1970; None is no bound."""
+    close = F.unix_micros("window_start") + int((window + lateness).total_seconds()) * 1_000_000
+    cond = F.lit(True)
+    if hi is not None:
+        cond = cond & (close < hi)
     if lo is not None:
-        cond = cond & (close >= F.lit(lo).cast("timestamp"))
+        cond = cond & (close >= lo)
     parts = tables.read(spark, partial_root, PARTIALS).where(cond)
     final = parts.groupBy("park_id", "window_start").agg(
         F.sum("n").alias("rides"), (F.sum("total") / F.sum("n")).alias("avg_wait")
     ).where(F.col("rides") > 0)
-    dates = sorted({str(r[0]) for r in final.select(F.to_date("window_start")).distinct().collect()})
+    dates = _dates(final, "window_start")
     if not dates:
         return
-    old = tables.read(spark, out_root, WINDOWS, with_date=True).where(
-        F.col("date").isin([dt.date.fromisoformat(d) for d in dates])
-    ).drop("date")
+    old = _read_dates(spark, out_root, WINDOWS, dates)
     # A window written before (a retried batch, a second closing) is replaced.
     kept = old.join(final.select("park_id", "window_start"), ["park_id", "window_start"], "left_anti")
     tables.overwrite_dates(kept.unionByName(final.select(*WINDOWS.fieldNames())), out_root, F.to_date("window_start"), dates)
@@ -294,11 +224,11 @@ def start_windowed_waits(
     """Mean wait of open rides per park and 15-minute window (aligned to the hour).
 
     A file version counts towards a window when it became visible no later than
-    ``lateness`` after the window closed; later versions are dropped.  Each
-    file's contribution is kept as a partial (count, sum) and replaced when the
-    file is re-landed.  A window is written once, when the newest landing seen
-    passes its closing time; :func:`close_open_windows` writes the rest when
-    the input ends.
+    ``lateness`` after the window closed; a later version is dropped and leaves
+    the earlier one in force.  Each file's contribution is kept as a partial
+    (count, sum) and replaced when the file is re-landed.  A window is written
+    once, when the newest landing seen passes its closing time;
+    :func:`close_open_windows` writes the rest when the input ends.
     """
     root = _live_root(warehouse, "park_waits_15m")
     partial_root = f"{root}/_partials"
@@ -307,33 +237,30 @@ def start_windowed_waits(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        scanned = _current_in_batch(batch, classify_wait_lines)
-        dates = sorted({str(r[0]) for r in scanned.select(F.to_date("snapshot_ts")).distinct().collect()})
+        opened = F.timestamp_seconds(F.floor(F.unix_seconds(partition_minute()) / wsec) * wsec)
+        in_time = batch.where(F.col("landed_at") <= opened + F.expr(f"INTERVAL {limit} SECONDS"))
+        scanned = _current_in_batch(in_time, classify_wait_lines)
+        dates = _dates(scanned, "snapshot_ts")
         if dates:
             rows = ride_rows(scanned).where(
                 F.col("park_id").isNotNull() & F.col("is_open") & (F.col("wait_time") >= 0)
             )
             start = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / wsec) * wsec)
-            rows = rows.withColumn("window_start", start).where(
-                F.col("landed_at") <= F.col("window_start") + F.expr(f"INTERVAL {limit} SECONDS")
-            )
+            rows = rows.withColumn("window_start", start)
             new_parts = rows.groupBy("file_path", "park_id", "window_start").agg(
                 F.count(F.lit(1)).alias("n"), F.sum("wait_time").alias("total")
             )
-            old = tables.read(spark, partial_root, PARTIALS, with_date=True).where(
-                F.col("date").isin([dt.date.fromisoformat(d) for d in dates])
-            ).drop("date")
-            kept = old.join(scanned.select("file_path").distinct(), "file_path", "left_anti")
+            kept = _read_dates(spark, partial_root, PARTIALS, dates).join(scanned.select("file_path").distinct(), "file_path", "left_anti")
             tables.overwrite_dates(kept.unionByName(new_parts), partial_root, F.to_date("window_start"), dates)
         prev = _high_water(spark, root)
-        newest = batch.agg(F.max("landed_at")).first()[0]
+        newest = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0]
         high = max([t for t in (prev, newest) if t is not None], default=None)
         if high is None:
             return
         _emit_windows(spark, partial_root, root, prev, high, window, lateness)
         marker = f"{root}/_progress/{batch_id:020d}"
         if not fs.exists(spark, marker):
-            fs.write_new_text(spark, marker, str(_micros(high)))
+            fs.write_new_text(spark, marker, str(high))
 
     return _start(stream, apply, checkpoint, once)
 
@@ -341,7 +268,7 @@ def start_windowed_waits(
 def close_open_windows(spark: SparkSession, warehouse: str, window=dt.timedelta(minutes=15), lateness=dt.timedelta(minutes=30)):
     """At the end of the input, write every window not yet written."""
     root = _live_root(warehouse, "park_waits_15m")
-    _emit_windows(spark, f"{root}/_partials", root, _high_water(spark, root), dt.datetime(9999, 1, 1), window, lateness)
+    _emit_windows(spark, f"{root}/_partials", root, _high_water(spark, root), None, window, lateness)
 
 
 def read_windowed_waits(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -378,6 +305,12 @@ HEALTH = T.StructType(
 )
 
 
+def _replace_keys(spark: SparkSession, root: str, schema: T.StructType, fresh: DataFrame, keys: list[str], date_col: str):
+    old = tables.read(spark, root, schema)
+    merged = old.join(fresh.select(*keys).distinct(), keys, "left_anti").unionByName(fresh.select(*schema.fieldNames()))
+    tables.replace(merged, root, F.to_date(date_col))
+
+
 def start_fetch_health(stream: DataFrame, warehouse: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Per-run fetch health, fed by the attempt log as it grows.  A request's
     later attempts may arrive in later batches: the request table keeps each
@@ -393,18 +326,15 @@ def start_fetch_health(stream: DataFrame, warehouse: str, checkpoint: str, once:
         status = fetch.classify_response(F.col("outcome"), F.col("http_status"), F.col("body"))
         fresh = latest.withColumn("status", status).withColumn("valid", fetch.payload_validity(F.col("status"), F.col("body")))
         fresh = fresh.select(*REQUESTS.fieldNames())
-        days = {r[0] for r in fresh.select(F.to_date("sent_at")).distinct().collect()}
-        touched = sorted({str(d) for d in days} | {str(d - dt.timedelta(days=1)) for d in days})
+        # A run takes minutes, so its requests lie on these dates.
+        touched = sorted({d + dt.timedelta(days=n) for d in _dates(fresh, "sent_at") for n in (-1, 0, 1)})
         if not touched:
             return
-        old = tables.read(spark, req_root, REQUESTS, with_date=True).where(
-            F.col("date").isin([dt.date.fromisoformat(d) for d in touched])
-        ).drop("date")
-        both = old.unionByName(fresh)
+        both = _read_dates(spark, req_root, REQUESTS, touched).unionByName(fresh)
         best = both.groupBy("request_id").agg(F.max_by(F.struct(*REQUESTS.fieldNames()), "attempt").alias("r")).select("r.*")
         tables.overwrite_dates(best, req_root, F.to_date("sent_at"), touched)
         runs = fresh.where(F.col("target") == "park").select("run_id", "region").distinct()
-        reqs = tables.read(spark, req_root, REQUESTS).where(F.col("target") == "park").join(runs, ["run_id", "region"], "left_semi")
+        reqs = _read_dates(spark, req_root, REQUESTS, touched).where(F.col("target") == "park").join(runs, ["run_id", "region"], "left_semi")
         summary = reqs.groupBy("run_id", "region").agg(
             F.count(F.lit(1)).alias("requested"),
             F.count(F.when(F.col("valid"), 1)).alias("valid"),
