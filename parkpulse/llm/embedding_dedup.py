@@ -4,6 +4,10 @@ A pass hashes every vector to the signs of its random projections and sorts by
 these bits in order, so that close vectors tend to stand close.  Each vector is
 compared with a bounded window of neighbours, and verified pairs are united
 across all passes.  The links inside each group found are then counted exactly.
+
+Passes carry a byte for each component instead of whole vectors, with a bound on
+what the rounding can change.  It settles most pairs; the others are verified on
+the vectors themselves.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.llm.common import read_table, sorted_groups
@@ -37,8 +41,21 @@ def passes_needed(rows: int, cosine: float) -> int:
     return math.ceil(math.log(MISSED) / math.log1p(-meet)) if meet < 1 else 1
 
 
+ORDERED = "size int, turn int, bits long, vec_id long, code binary, step float, error float"
+
+
+def rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Directions of the vectors as whole steps of at most 127, the step of each,
+    and a bound on the distance between a direction and its rounded form."""
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    step = (np.abs(unit).max(1) / 127).astype(np.float32)
+    codes = np.clip(np.rint(unit / step[:, None]), -127, 127).astype(np.int8)
+    error = np.linalg.norm(unit - codes * step[:, None].astype(float), axis=1) + 1e-6
+    return codes, step, error.astype(np.float32)
+
+
 def _order_keys(passes: int):
-    """Rows (vec_id, embedding) to rows (size, turn, bits, vec_id, embedding)."""
+    """Rows (vec_id, embedding) to a row of ``ORDERED`` for each pass."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,47 +63,66 @@ def _order_keys(passes: int):
             for size in np.unique(sizes).tolist():
                 part = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 vectors = matrix(part.column(1))
+                codes, step, error = rounded(vectors)
+                carried = [part.column(0), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(step), pa.array(error)]
                 for turn in range(passes):
                     planes = np.random.RandomState(turn + 1).standard_normal((size, 62))
                     bits = (vectors @ planes > 0) @ (1 << np.arange(61, -1, -1, dtype=np.int64))
                     n = len(vectors)
                     yield pa.record_batch(
-                        [pa.array(np.full(n, size, np.int32)), pa.array(np.full(n, turn, np.int32)), pa.array(bits), *part.columns],
-                        ["size", "turn", "bits", "vec_id", "embedding"])
+                        [pa.array(np.full(n, size, np.int32)), pa.array(np.full(n, turn, np.int32)), pa.array(bits), *carried],
+                        ["size", "turn", "bits", "vec_id", "code", "step", "error"])
 
     return keys
 
 
 def _window_links(cosine: float):
-    """Links of each vector to the first of those that its window shows it to be
-    united with, by the order of the rows."""
+    """Pairs in a window, by the order of the rows: for each vector the nearest
+    before it that is surely linked, and all pairs too close to tell."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size, turn, ids, vectors = None, None, np.zeros(0, np.int64), None
+        last, ids, vectors, error = None, np.zeros(0, np.int64), None, None
         for batch in batches:
             for group in sorted_groups(iter([batch]), 2):
-                new_ids, new = group["vec_id"].to_numpy(), matrix(group["embedding"])
-                new = new / np.linalg.norm(new, axis=1, keepdims=True)
-                if (size, turn) == (group["size"][0].as_py(), group["turn"][0].as_py()):
+                new_ids, new_error = group["vec_id"].to_numpy(), group["error"].to_numpy().astype(float)
+                codes = np.frombuffer(b"".join(group["code"].to_pylist()), np.int8).reshape(len(new_ids), -1)
+                new = codes * group["step"].to_numpy().astype(float)[:, None]
+                key = group["size"][0].as_py(), group["turn"][0].as_py()
+                if key == last:
                     ids, vectors = np.concatenate([ids[-WINDOW:], new_ids]), np.concatenate([vectors[-WINDOW:], new])
+                    error = np.concatenate([error[-WINDOW:], new_error])
                 else:
-                    size, turn, ids, vectors = group["size"][0].as_py(), group["turn"][0].as_py(), new_ids, new
-                left, right = [], []
+                    last, ids, vectors, error = key, new_ids, new, new_error
                 for at in range(0, len(ids), 4 * WINDOW):
-                    upto = min(len(ids), at + 4 * WINDOW)
-                    near = vectors[at:upto] @ vectors[at : upto + WINDOW].T >= cosine
-                    apart = np.arange(near.shape[1]) - np.arange(near.shape[0])[:, None]
-                    near &= (apart > 0) & (apart <= WINDOW)
-                    # The nearest vector before it is enough to unite a row with its group.
-                    found = np.flatnonzero(near.any(0))
-                    last = near.shape[0] - 1 - near[::-1, found].argmax(0)
-                    left.append(ids[at + last])
-                    right.append(ids[at + found])
-                yield pa.record_batch([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
+                    rows, columns = slice(at, at + 4 * WINDOW), slice(at, at + 5 * WINDOW)
+                    found = vectors[rows] @ vectors[columns].T
+                    doubt = np.outer(1 + error[rows], 1 + error[columns]) - 1
+                    apart = np.arange(found.shape[1]) - np.arange(found.shape[0])[:, None]
+                    within = (apart > 0) & (apart <= WINDOW)
+                    sure = within & (found >= cosine + doubt)
+                    # One sure link is enough to unite a row with its group.
+                    right = np.flatnonzero(sure.any(0))
+                    left = found.shape[0] - 1 - sure[::-1, right].argmax(0)
+                    open_left, open_right = np.nonzero(within & ~sure & (found >= cosine - doubt))
+                    yield pa.record_batch(
+                        [pa.array(ids[at + np.concatenate([left, open_left])]), pa.array(ids[at + np.concatenate([right, open_right])]),
+                         pa.array(np.arange(len(left) + len(open_left)) < len(left))], ["a", "b", "sure"])
 
     return links
 
 
+def _verified(pairs: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
+    """The pairs (a, b) whose vectors have at least this cosine."""
+
+    def dot(x: str, y: str) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, p: total + p)
+
+    for end in ("a", "b"):
+        pairs = pairs.join(vectors.select(F.col("vec_id").alias(end), F.col("embedding").alias(f"vector_{end}")), end)
+    norms = F.sqrt(dot("vector_a", "vector_a")) * F.sqrt(dot("vector_b", "vector_b"))
+    return pairs.where(dot("vector_a", "vector_b") / norms >= cosine).select("a", "b")
+
+
 def _count_links(cosine: float):
     """Links of the rows marked as ``own`` to all rows of their group's part."""
 
@@ -121,10 +157,11 @@ def near_duplicates(table: DataFrame, cosine: float = 0.9) -> DataFrame:
     distinct = staged(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
     rows = distinct.count()
     ordered = distinct.select("vec_id", "embedding").mapInArrow(
-        _order_keys(passes_needed(rows, cosine)), "size int, turn int, bits long, vec_id long, embedding array<double>")
-    links = ordered.repartitionByRange("size", "turn", "bits").sortWithinPartitions("size", "turn", "bits", "vec_id").mapInArrow(
-        _window_links(cosine), "a long, b long")
-    groups = connected_components(links)
+        _order_keys(passes_needed(rows, cosine)), ORDERED)
+    pairs = staged(ordered.repartitionByRange("size", "turn", "bits").sortWithinPartitions("size", "turn", "bits", "vec_id").mapInArrow(
+        _window_links(cosine), "a long, b long, sure boolean"), "pairs")
+    close = pairs.where(~F.col("sure")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    groups = connected_components(pairs.where("sure").select("a", "b").unionByName(_verified(close, distinct, cosine)))
 
     members = groups.join(distinct, groups["node"] == distinct["vec_id"]).drop("node")
     parts = groups.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts"))

@@ -26,6 +26,14 @@ def test_links_equal_comparing_all_pairs(spark):
     assert found == {i: (int(near[i].sum()) - 1, int(g), bool(g == i)) for i, g in enumerate(group)} | {r[0]: (0, r[0], True) for r in ODD}
 
 
+def test_rounding_stays_within_its_bound():
+    vectors = np.concatenate([_vectors()[0].astype(float), np.eye(16), 1e-9 * np.ones((1, 16))])
+    codes, step, error = embedding_dedup.rounded(vectors)
+    unit, near = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), codes * step[:, None].astype(float)
+    doubt = np.outer(1 + error.astype(float), 1 + error.astype(float)) - 1
+    assert (np.abs(unit @ unit.T - near @ near.T) <= doubt).all() and doubt.max() < 0.05
+
+
 def test_nearest_are_found(spark):
     vectors, rows = _vectors()
     table = spark.createDataFrame(rows + ODD, VECTORS)
