@@ -82,3 +82,22 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.T
             last = key
     if held:
         yield pa.Table.from_batches(held)
+
+
+def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray, group: np.ndarray) -> tuple[list[int], list[int]]:
+    """As few of the marked pairs as unite the same groups.
+
+    ``linked`` marks pairs of the positions ``left`` (rows) and ``right``
+    (columns).  ``group`` holds the group of each position and is updated.
+    """
+    a: list[int] = []
+    b: list[int] = []
+    for row in np.flatnonzero(linked.any(1)):
+        own, met = left[row], right[linked[row]]
+        met = met[group[met] != group[own]]
+        if len(met):
+            others, first = np.unique(group[met], return_index=True)
+            a += [int(own)] * len(first)
+            b += met[first].tolist()
+            group[np.isin(group, others)] = group[own]
+    return a, b

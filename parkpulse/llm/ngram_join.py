@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkpulse.llm.common import attach, read_table, sorted_groups, text_slices
+from parkpulse.llm.common import attach, read_table, sorted_groups, spanning_links, text_slices
 from parkpulse.operators.components import connected_components
 from parkpulse.session import staged
 
@@ -29,9 +30,11 @@ PERCENT = 75
 
 BANDS, ROWS = 32, 4
 """Two sets at the threshold miss all 32 bands of 4 hashes once in 190,000 times."""
-BITS_ALIKE = 95
-"""Of 128 one-bit hashes, two sets at the threshold agree in 112 on average;
-fewer than 95 are four and a half standard deviations away."""
+ALIKE = 84
+"""Of 128 two-bit hashes, two sets at the threshold agree in 104 on average;
+fewer than 84 are four and a half standard deviations away."""
+BLOCK = 4096
+"""Texts that share a band key and are compared with as many others in one step."""
 
 KNOWN_WORDS = 200_000
 """Word hashes that a task remembers before it starts anew."""
@@ -68,7 +71,8 @@ def ngram_set(text: str, known: _WordHashes) -> np.ndarray:
 
 
 def _signature(grams: np.ndarray) -> tuple[bytes, list[int], list[int]]:
-    """Fingerprint, band keys and two words of one-bit hashes."""
+    """Fingerprint, band keys and two-bit hashes: the words of all first bits,
+    then those of all second bits."""
     least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(grams), 1024):
         np.minimum(least, (grams[at : at + 1024] * _FACTORS[:, None]).min(1), out=least)
@@ -76,7 +80,7 @@ def _signature(grams: np.ndarray) -> tuple[bytes, list[int], list[int]]:
     for row in least.reshape(BANDS, ROWS).T:
         bands = (bands ^ row) * _MIX
         bands ^= bands >> np.uint64(31)
-    bits = np.packbits(least >> np.uint64(40) & np.uint64(1) == 1).view(np.int64)
+    bits = np.packbits([least >> np.uint64(at) & np.uint64(1) == 1 for at in (40, 41)]).view(np.int64)
     return xxhash.xxh3_128_digest(grams.tobytes()), bands.view(np.int64).tolist(), bits.tolist()
 
 
@@ -198,18 +202,67 @@ def _linked(cells: DataFrame) -> DataFrame:
 
 
 def _alike(a: Column, b: Column) -> Column:
-    differ = F.bit_count(a[0].bitwiseXOR(b[0])) + F.bit_count(a[1].bitwiseXOR(b[1]))
-    return 128 - differ >= BITS_ALIKE
+    differ = [F.bit_count(a[k].bitwiseXOR(b[k]).bitwiseOR(a[k + 2].bitwiseXOR(b[k + 2]))) for k in (0, 1)]
+    return 128 - differ[0] - differ[1] >= ALIKE
+
+
+def _meet(fewest: int):
+    """Links between the groups of a cell, by hashes that agree in ``fewest`` places."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a, b = [], []
+        for cell in sorted_groups(batches, 3):
+            group = np.unique(cell["group"].to_numpy(), return_inverse=True)[1]
+            if not group.any():
+                continue
+            ids, part = cell["doc_id"].to_numpy(), cell["part"].to_numpy()
+            left, right = (np.flatnonzero(part == cell[side][0].as_py()) for side in ("i", "j"))
+            first, second = np.split(pc.list_flatten(cell["bits"]).to_numpy().reshape(len(ids), -1), 2, axis=1)
+            places = 64 * first.shape[1]
+            for at in range(0, len(left), 256):
+                rows = left[at : at + 256]
+                differ = np.zeros((len(rows), len(right)), np.int16)
+                for x, y in zip(first.T, second.T, strict=True):
+                    differ += np.bitwise_count(((x[rows, None] ^ x[right]) | (y[rows, None] ^ y[right])).view(np.uint64))
+                for ends, found in zip((a, b), spanning_links(places - differ >= fewest, rows, right, group), strict=True):
+                    ends += ids[found].tolist() if found else []
+            if len(a) > 10_000:
+                yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                a, b = [], []
+        yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return meet
+
+
+def _alike_across(rows: DataFrame, fewest: int) -> DataFrame:
+    """Links (a, b) that unite all groups of a key between which two texts look
+    alike.  Input: key, n (its number of texts), doc_id, group, bits.  The texts
+    of a key are dealt to blocks, and every block meets every other."""
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    met = rows.select(
+        "key", F.pmod(F.xxhash64("doc_id"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
+        "doc_id", "group", "bits")
+    cells = met.select("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "doc_id", "group", "bits")
+    return cells.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(_meet(fewest), "a long, b long")
 
 
 def _bundles(distinct: DataFrame) -> DataFrame:
     """Texts that may link: node, component.  In every band, each text is
-    measured against the first and the last text that share its key."""
+    measured against the first and the last text that share its key.  Where this
+    leaves several groups with one key, all their texts are measured."""
     keyed = distinct.select("doc_id", "bits", F.explode("bands").alias("key"))
     row = F.struct("doc_id", "bits")
-    ends = keyed.groupBy("key").agg(F.min(row).alias("first"), F.max(row).alias("last")).where("first.doc_id != last.doc_id")
+    ends = staged(keyed.groupBy("key").agg(F.min(row).alias("first"), F.max(row).alias("last"), F.count("*").alias("n")).where(
+        "first.doc_id != last.doc_id"), "shared-keys")
     met = keyed.join(ends, "key").select("doc_id", "bits", F.explode(F.array("first", "last")).alias("other"))
-    return connected_components(met.where(_alike(F.col("bits"), F.col("other.bits"))).select("doc_id", F.col("other.doc_id").alias("other")))
+    groups = connected_components(met.where(_alike(F.col("bits"), F.col("other.bits"))).select("doc_id", F.col("other.doc_id").alias("other")))
+
+    grouped = distinct.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "bits", F.coalesce("component", "doc_id").alias("group"), F.explode("bands").alias("key"))
+    shared = grouped.join(ends.where("n > 2").select("key", "n"), "key")
+    several = staged(shared.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key"), "open-keys")
+    more = _alike_across(shared.join(several, "key"), ALIKE)
+    return connected_components(groups.unionByName(more.select(F.col("a").alias("node"), F.col("b").alias("component"))))
 
 
 def ngram_duplicates(docs: DataFrame) -> DataFrame:
