@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkpulse.llm.common import read_table, sorted_groups
+from parkpulse.llm.common import read_table, sorted_groups, spanning_links
 from parkpulse.llm.vectors import matrix, usable_vectors
 from parkpulse.operators.components import connected_components
 from parkpulse.session import staged
@@ -77,8 +77,8 @@ def _order_keys(passes: int):
 
 
 def _window_links(cosine: float):
-    """Pairs in a window, by the order of the rows: for each vector the nearest
-    before it that is surely linked, and all pairs too close to tell."""
+    """Pairs in a window, by the order of the rows: of those surely linked as few
+    as unite the same vectors, and all pairs too close to tell."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, ids, vectors, error = None, np.zeros(0, np.int64), None, None
@@ -100,9 +100,8 @@ def _window_links(cosine: float):
                     apart = np.arange(found.shape[1]) - np.arange(found.shape[0])[:, None]
                     within = (apart > 0) & (apart <= WINDOW)
                     sure = within & (found >= cosine + doubt)
-                    # One sure link is enough to unite a row with its group.
-                    right = np.flatnonzero(sure.any(0))
-                    left = found.shape[0] - 1 - sure[::-1, right].argmax(0)
+                    places = np.arange(found.shape[1])
+                    left, right = (np.array(end, np.int64) for end in spanning_links(sure, places[: found.shape[0]], places, places.copy()))
                     open_left, open_right = np.nonzero(within & ~sure & (found >= cosine - doubt))
                     yield pa.record_batch(
                         [pa.array(ids[at + np.concatenate([left, open_left])]), pa.array(ids[at + np.concatenate([right, open_right])]),

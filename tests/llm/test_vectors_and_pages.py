@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 
 from parkpulse.llm import embedding_dedup, html, neighbours
 
@@ -34,6 +35,17 @@ def test_rounding_stays_within_its_bound():
     assert (np.abs(unit @ unit.T - near @ near.T) <= doubt).all() and doubt.max() < 0.05
 
 
+def test_a_window_keeps_both_links_of_a_bridge():
+    angles = np.radians([0, 40, 20])  # the last is near both others, which are apart
+    codes, step, error = embedding_dedup.rounded(np.column_stack([np.cos(angles), np.sin(angles)]))
+    rows = pa.record_batch(
+        [pa.array([2] * 3, pa.int32()), pa.array([0] * 3, pa.int32()), pa.array([0, 1, 2]), pa.array([10, 11, 12]),
+         pa.array([c.tobytes() for c in codes]), pa.array(step), pa.array(error)],
+        ["size", "turn", "bits", "vec_id", "code", "step", "error"])
+    found = [pair for batch in embedding_dedup._window_links(0.9)(iter([rows])) for pair in batch.to_pylist()]
+    assert {(*sorted((p["a"], p["b"])), p["sure"]) for p in found} == {(10, 12, True), (11, 12, True)}
+
+
 def test_nearest_are_found(spark):
     vectors, rows = _vectors()
     table = spark.createDataFrame(rows + ODD, VECTORS)
