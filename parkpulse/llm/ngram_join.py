@@ -36,6 +36,10 @@ fewer than 84 are four and a half standard deviations away."""
 BLOCK = 4096
 """Texts that share a band key and are compared with as many others in one step."""
 
+SHARP_ALIKE = 376
+"""The same for 512 hashes: 416 on average.  Two sets that share half of their
+union agree in 320, five standard deviations below."""
+
 KNOWN_WORDS = 200_000
 """Word hashes that a task remembers before it starts anew."""
 
@@ -43,7 +47,13 @@ CELL = 2048
 PIVOTS = 64
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_FACTORS = np.random.RandomState(3).randint(1, 2**62, BANDS * ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _factors(seed: int, n: int) -> np.ndarray:
+    return np.random.RandomState(seed).randint(1, 2**62, n).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+_FACTORS, _SHARP_FACTORS = _factors(3, BANDS * ROWS), _factors(5, 512)
 
 
 class _WordHashes(dict):
@@ -70,18 +80,27 @@ def ngram_set(text: str, known: _WordHashes) -> np.ndarray:
     return np.unique(grams)
 
 
-def _signature(grams: np.ndarray) -> tuple[bytes, list[int], list[int]]:
-    """Fingerprint, band keys and two-bit hashes: the words of all first bits,
-    then those of all second bits."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
+def _least(grams: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The smallest hash of the set for each factor."""
+    least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(grams), 1024):
-        np.minimum(least, (grams[at : at + 1024] * _FACTORS[:, None]).min(1), out=least)
+        np.minimum(least, (grams[at : at + 1024] * factors[:, None]).min(1), out=least)
+    return least
+
+
+def _two_bits(least: np.ndarray) -> list[int]:
+    """Two bits of each hash: the words of all first bits, then those of all second bits."""
+    return np.packbits([least >> np.uint64(at) & np.uint64(1) == 1 for at in (40, 41)]).view(np.int64).tolist()
+
+
+def _signature(grams: np.ndarray) -> tuple[bytes, list[int], list[int]]:
+    """Fingerprint, band keys and two-bit hashes."""
+    least = _least(grams, _FACTORS)
     bands = np.arange(BANDS, dtype=np.uint64)
     for row in least.reshape(BANDS, ROWS).T:
         bands = (bands ^ row) * _MIX
         bands ^= bands >> np.uint64(31)
-    bits = np.packbits([least >> np.uint64(at) & np.uint64(1) == 1 for at in (40, 41)]).view(np.int64)
-    return xxhash.xxh3_128_digest(grams.tobytes()), bands.view(np.int64).tolist(), bits.tolist()
+    return xxhash.xxh3_128_digest(grams.tobytes()), bands.view(np.int64).tolist(), _two_bits(least)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,6 +125,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([ngram_set(t, known).tobytes() for t in texts], pa.binary())], ["doc_id", "grams"])
 
 
+def _sharp_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, doc_id, group, grams) with more hashes in place of the set."""
+    for batch in batches:
+        bits = [_two_bits(_least(np.frombuffer(g.as_py(), np.uint64), _SHARP_FACTORS)) for g in batch.column(3)]
+        yield pa.record_batch([*batch.columns[:3], pa.array(bits, pa.list_(pa.int64()))], ["key", "doc_id", "group", "bits"])
+
+
 class _Node:
     __slots__ = ("part", "below", "ends", "fewest", "longest", "member")
 
@@ -116,10 +142,11 @@ class _Node:
 
 
 class PrefixTree:
-    """Joins sets one after another; ``group`` unites what is linked."""
+    """Joins sets one after another; ``group`` unites what is linked.
+    ``parent`` holds an earlier set, or itself, that each is known to link with."""
 
-    def __init__(self, n: int):
-        self.parent = list(range(n))
+    def __init__(self, parent: list[int]):
+        self.parent, n = parent, len(parent)
         self.root = _Node(np.zeros(0, np.int64), 0, -1, [])
         self.root.fewest, self.root.member = 1 << 60, None
         self.sizes: list[int] = [0] * n
@@ -174,31 +201,40 @@ class PrefixTree:
             node, at = child, at + same
 
 
-def link_sets(sets: list[np.ndarray]) -> list[int]:
-    """For each set, the position of a set that stands for all linked with it."""
+HELD, ASKS, BOTH = 0, 1, 2
+"""Sets that are held are compared only with those that ask."""
+
+
+def link_sets(sets: list[np.ndarray], role: np.ndarray, known: np.ndarray) -> list[int]:
+    """For each set, the position of a set that stands for all linked with it.
+    Sets with the same value in ``known`` are linked already."""
     values, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(values), np.int64)
     rank[np.argsort(-count, kind="stable")] = np.arange(len(values))
     ordered = [np.sort(s) for s in np.split(rank[place], np.cumsum([len(s) for s in sets])[:-1])]
-    tree, held = PrefixTree(len(sets)), np.zeros(len(values), bool)
-    for i, grams in enumerate(ordered):
-        held[grams] = True
-        tree.join(i, grams, held)
-        held[grams] = False
-        tree.add(i, grams)
+    _, first, group = np.unique(known, return_index=True, return_inverse=True)
+    tree, held = PrefixTree(first[group].tolist()), np.zeros(len(values), bool)
+    for i in np.argsort(role, kind="stable").tolist():
+        grams = ordered[i]
+        if role[i] != HELD:
+            held[grams] = True
+            tree.join(i, grams, held)
+            held[grams] = False
+        if role[i] != ASKS:
+            tree.add(i, grams)
     return [tree.group(i) for i in range(len(sets))]
 
 
 def _link_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for cell in sorted_groups(batches, 2):
+    for cell in sorted_groups(batches, 3):
         ids = cell["doc_id"].to_numpy()
-        to = link_sets([np.frombuffer(g.as_py(), np.uint64) for g in cell["grams"]])
+        to = link_sets([np.frombuffer(g.as_py(), np.uint64) for g in cell["grams"]], cell["role"].to_numpy(), cell["group"].to_numpy())
         yield pa.record_batch([pa.array(ids), pa.array(ids[to])], ["a", "b"])
 
 
 def _linked(cells: DataFrame) -> DataFrame:
-    return cells.select("bundle", "part", "doc_id", "grams").repartition("bundle", "part").sortWithinPartitions(
-        "bundle", "part").mapInArrow(_link_cells, "a long, b long").where("a != b")
+    return cells.select("bundle", "i", "j", "role", "group", "doc_id", "grams").repartition("bundle", "i", "j").sortWithinPartitions(
+        "bundle", "i", "j").mapInArrow(_link_cells, "a long, b long").where("a != b")
 
 
 def _alike(a: Column, b: Column) -> Column:
@@ -265,6 +301,36 @@ def _bundles(distinct: DataFrame) -> DataFrame:
     return connected_components(groups.unionByName(more.select(F.col("a").alias("node"), F.col("b").alias("component"))))
 
 
+def _linked_across(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Links between the groups that ``links`` leaves in bundles of several parts.
+
+    More hashes first part such a bundle into those whose texts are near the
+    threshold.  In each of these, the texts outside its largest group are dealt
+    to blocks, which meet each other and the blocks of the largest group.
+    """
+    groups = connected_components(links)
+    grouped = sets.where("parts > 1").join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        F.col("bundle").alias("key"), "doc_id", F.coalesce("component", "doc_id").alias("group"), "grams")
+    hashed = staged(grouped.mapInArrow(_sharp_hashes, "key long, doc_id long, group long, bits array<long>"), "sharp-hashes")
+    near = _alike_across(hashed.join(hashed.groupBy("key").agg(F.count("*").alias("n")), "key"), SHARP_ALIKE)
+    bundles = connected_components(near.unionByName(hashed.select(F.col("doc_id").alias("a"), F.col("group").alias("b"))))
+    placed = staged(hashed.join(bundles, F.col("doc_id") == F.col("node")).select("doc_id", "group", F.col("component").alias("bundle")), "near")
+
+    sizes = placed.groupBy("bundle", "group").count().groupBy("bundle").agg(
+        F.max_by("group", "count").alias("main"), F.max("count").alias("inside"), F.sum("count").alias("n")).where("inside < n")
+    # Blocks of the largest group are numbered after the others.
+    strays, mains = (F.ceil(n / CELL).cast("int") for n in (F.col("n") - F.col("inside"), F.col("inside")))
+    stray, turn = F.col("group") != F.col("main"), F.xxhash64("doc_id")
+    dealt = placed.join(sizes, "bundle").select(
+        "bundle", "doc_id", "group", stray.alias("stray"), strays.alias("strays"),
+        F.when(stray, F.pmod(turn, strays)).otherwise(strays + F.pmod(turn, mains)).cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.when(stray, strays + mains).otherwise(strays) - 1)).alias("other"))
+    asks = F.col("stray") & ((F.col("other") < F.col("own")) | (F.col("other") >= F.col("strays")))
+    role = F.when(F.col("own") == F.col("other"), BOTH).when(asks, ASKS).otherwise(HELD)
+    cells = dealt.select("bundle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), role.alias("role"), "group", "doc_id")
+    return _linked(cells.join(sets.select("doc_id", "grams"), "doc_id"))
+
+
 def ngram_duplicates(docs: DataFrame) -> DataFrame:
     """Group the texts whose sets of five-word n-grams have a Jaccard similarity
     of 0.75 or more, directly or through others.
@@ -288,15 +354,11 @@ def ngram_duplicates(docs: DataFrame) -> DataFrame:
     place = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     every = F.sequence(F.lit(0), F.col("parts") - 1)
     pivot = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts") * CELL) < PIVOTS
-    links = staged(_linked(sets.withColumn("part", F.explode(F.when(pivot, every).otherwise(F.array(place))))), "links")
+    cells = sets.withColumn("i", F.explode(F.when(pivot, every).otherwise(F.array(place)))).withColumns(
+        {"j": F.col("i"), "role": F.lit(BOTH), "group": F.col("doc_id")})
+    links = staged(_linked(cells), "links")
     if not members.where("parts > 1").isEmpty():
-        # Whatever is not in the largest group of such a bundle meets all of it.
-        large = members.where("parts > 1").join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id"))
-        main = large.groupBy("bundle", "component").count().groupBy("bundle").agg(F.max_by("component", "count").alias("main"))
-        strays = large.join(main, "bundle").select("doc_id", (F.col("component") != F.col("main")).alias("stray"))
-        again = sets.join(strays, "doc_id").withColumn("part", F.explode(F.when(F.col("stray"), every).otherwise(F.array(place))))
-        links = links.unionByName(_linked(again))
+        links = links.unionByName(_linked_across(sets, links))
     groups = connected_components(links)
     named = distinct.select("print", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "print", F.coalesce("component", "doc_id").alias("component"))

@@ -194,3 +194,21 @@ def test_texts_between_strangers_of_a_key_are_measured(spark, monkeypatch):
     bits = [ends[0], [-1] * 4, [0x3333333333333333] * 4, [-1] * 4, [0x3333333333333333] * 4, ends[1]]
     distinct = spark.createDataFrame([(i, [7], b) for i, b in enumerate(bits)], "doc_id long, bands array<long>, bits array<long>")
     assert {tuple(r) for r in ngram_join._bundles(distinct).collect()} == {(1, 1), (3, 1), (2, 2), (4, 2)}
+
+
+def test_a_bundle_without_links_is_not_copied_to_every_cell(spark, monkeypatch):
+    largest = []
+    monkeypatch.setattr(ngram_join, "CELL", 40)
+    monkeypatch.setattr(ngram_join, "PIVOTS", 1)
+    template = " ".join(f"t{i}" for i in range(120))
+    texts = [f"{template} " + " ".join(f"u{i // 2 if i in (70, 71) else i + 500}x{j}" for j in range(50)) + f" e{i}" for i in range(240)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    real = ngram_join._linked
+
+    def watched(cells):
+        largest.append(cells.groupBy(*[c for c in ("bundle", "part", "i", "j") if c in cells.columns]).count().agg({"count": "max"}).first()[0] or 0)
+        return real(cells)
+
+    monkeypatch.setattr(ngram_join, "_linked", watched)
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.ngram_duplicates(docs).collect()}
+    assert found == {i: 70 if i == 71 else i for i in range(240)} and max(largest) <= 4 * 40
