@@ -115,3 +115,31 @@ def wait_anomalies(obs: DataFrame, min_obs: int = 10, threshold: float = 3.0) ->
         .select(*RIDE, "timestamp", "wait", "mean", "stddev", z.alias("z"))
         .where(F.abs(F.col("z")) > threshold)
     )
+
+
+def _tick(instant: Column, minutes: int) -> Column:
+    """The last whole multiple of ``minutes`` at or before an instant."""
+    seconds = F.unix_seconds(instant)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(60 * minutes)))
+
+
+def regular_series(obs: DataFrame, minutes: int = 5, carry_hours: int = 24) -> DataFrame:
+    """An even series per ride: what was last observed at the end of every tick.
+
+    Ticks lie ``minutes`` apart, from the ride's first observation to its last.  An
+    observation holds until the next one, for ``carry_hours`` at most; ticks
+    without one in reach give no row.  ``carried`` marks values from before their
+    tick.  Each observation is expanded to the ticks that it covers, so the only
+    shuffle is that of the window over a ride.
+    """
+    step = F.expr(f"INTERVAL {minutes} MINUTES")
+    later = F.lead("timestamp").over(Window.partitionBy(*RIDE).orderBy("timestamp"))
+    held = obs.select(
+        *RIDE, F.col("timestamp").alias("observed_at"), F.col("state").alias("is_open"), "wait",
+        _tick(F.col("timestamp"), minutes).alias("first"), _tick(later, minutes).alias("until"))
+    reach = _tick(F.col("observed_at") + F.expr(f"INTERVAL {carry_hours} HOURS") - step, minutes)
+    last = F.when(F.col("until").isNull(), F.col("first")).otherwise(F.least(F.col("until") - step, reach))
+    # Of several observations in one tick the latest holds.
+    held = held.where(F.col("until").isNull() | (F.col("until") > F.col("first")))
+    return held.select(*RIDE, F.explode(F.sequence("first", last, step)).alias("tick"), "observed_at", "is_open", "wait").withColumn(
+        "carried", F.col("observed_at") < F.col("tick"))

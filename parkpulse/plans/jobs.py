@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.operators import catalog as cat
-from parkpulse.operators import enrich, fetch, graph, landing, learn, observations, spatial, summaries
+from parkpulse.operators import enrich, fetch, graph, landing, learn, names, observations, payloads, spatial, summaries
 from parkpulse.operators.flatten import catalog_parks
 from parkpulse.operators.validation import catalog_offences, wait_offences
 from parkpulse.plans import collector, incremental, refresh, tables
@@ -146,6 +146,11 @@ def lookup_park_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return cat.resolve_names(requests, index).select("watch_id", "park_name", "park_id")
 
 
+def watch_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The parks that were probably meant by watched names that no catalog lists."""
+    return names.suggest_names(watchlist(spark, folder), staged(park_name_index(spark, folder), "park_names"))
+
+
 def first_parks_in_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return cat.first_ids(cat.latest_ids(_classified_catalog(spark, folder)), 5)
 
@@ -254,6 +259,13 @@ def catalog_parks_without_waits(spark: SparkSession, folder: str) -> DataFrame:
     return landing.parks_without_waits(ids, wait_lines(spark, folder))
 
 
+def landed_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and JSON type ever landed, to notice changes of the API's payloads."""
+    columns = ["file_path", "line_id", "snapshot_ts", "visible", "status", "doc"]
+    waits = classify_wait_lines(wait_lines(spark, folder)).select(*columns)
+    return payloads.field_inventory(waits.unionByName(_classified_catalog(spark, folder).select(*columns)))
+
+
 # ---- ride-wait analytics -------------------------------------------------------
 
 
@@ -364,6 +376,11 @@ def ride_wait_rolling_average(spark: SparkSession, folder: str) -> DataFrame:
     return observations.rolling_average(observations.observations(ride_rows(spark, folder)))
 
 
+def regular_wait_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ride's state and wait at even five-minute ticks."""
+    return observations.regular_series(observations.observations(ride_rows(spark, folder)))
+
+
 def wait_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return observations.wait_anomalies(observations.observations(ride_rows(spark, folder)))
 
