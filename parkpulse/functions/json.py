@@ -42,12 +42,15 @@ def json_kind(v: Column, path: str = "$") -> Column:
     return F.schema_of_variant(_at(v, path))
 
 
+def is_container(v: Column) -> Column:
+    """Whether a value is an object or an array; NULL when it is missing."""
+    return F.substring(F.schema_of_variant(v), 1, 5).isin("OBJEC", "ARRAY")
+
+
 def json_scalar(v: Column, path: str = "$") -> Column:
     """The scalar at ``path`` as text; NULL if missing, null, an object or an array."""
     x = _at(v, path)
-    kind = F.schema_of_variant(x)
-    container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    return F.when(~container, F.try_variant_get(x, "$", "string"))
+    return F.when(~is_container(x), F.try_variant_get(x, "$", "string"))
 
 
 def json_array(v: Column, path: str = "$") -> Column:

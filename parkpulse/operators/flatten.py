@@ -6,10 +6,12 @@ with ``explode``/``posexplode`` generators and fields are read by path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parkpulse.functions.json import as_bool, as_double, as_instant, as_long, json_array, json_scalar
+from parkpulse.functions.json import as_double, as_long, json_array, json_scalar, scalar_offence, typed
 from parkpulse.functions.waits import wait_category
 from parkpulse.schemas import PARK_CATALOG_COLUMNS, RIDE_WAITS_COLUMNS
 
@@ -18,40 +20,56 @@ RIDE_LINEAGE = ["file_path", "line_id", "landed_at"]
 PARK_LINEAGE = ["file_path", "line_no", "park_pos", "region"]
 
 
-def ride_elements(lines: DataFrame) -> DataFrame:
+def ride_elements(lines: DataFrame, also: dict[str, Column] | None = None) -> DataFrame:
     """One row per ride element (still a VARIANT ``r``) of each usable waits line,
     with the snapshot time, park id and the land it sits in.
 
     Root ``rides`` elements get land_id NULL and land name 'General'; each
     ``lands`` element's ``rides`` get that land's id and name.  Non-arrays give
-    no rows and lines without a parsed ``doc`` give none.
+    no rows and lines without a parsed ``doc`` give none.  With ``also``, every
+    line gives one more row, which holds these columns and no ride.
     """
     d = F.col("doc")
-    root = F.struct(
-        F.lit(None).cast("bigint").alias("land_id"),
-        F.lit("General").alias("land_name"),
-        json_array(d, "$.rides").alias("rides"),
-    )
-    lands = F.transform(
-        json_array(d, "$.lands"),
-        lambda land: F.struct(
-            as_long(json_scalar(land, "$.id")).alias("land_id"),
-            json_scalar(land, "$.name").alias("land_name"),
-            json_array(land, "$.rides").alias("rides"),
-        ),
-    )
-    groups = F.concat(F.array(root), F.coalesce(lands, F.array_repeat(root, 0)))
+
+    def group(land_id: Column, name: Column, rides: Column, of_line: bool = False) -> Column:
+        return F.struct(land_id.alias("land_id"), name.alias("land_name"), rides.alias("rides"), F.lit(of_line).alias("of_line"))
+
+    nothing = F.lit(None).cast("bigint")
+    root = group(nothing, F.lit("General"), json_array(d, "$.rides"))
+    lands = F.transform(json_array(d, "$.lands"), lambda land: group(
+        as_long(json_scalar(land, "$.id")), json_scalar(land, "$.name"), json_array(land, "$.rides")))
+    line = group(nothing, F.lit(None).cast("string"), F.array(F.lit(None).cast("variant")), True)
+    groups = F.concat(F.array(*([line, root] if also else [root])), F.coalesce(lands, F.array_repeat(root, 0)))
     per_land = lines.select(
-        F.col("snapshot_ts").alias("timestamp"), "park_id", *RIDE_LINEAGE, F.explode(groups).alias("g")
-    )
+        F.col("snapshot_ts").alias("timestamp"), "park_id", *RIDE_LINEAGE, F.explode(groups).alias("g"),
+        *[column.alias(name) for name, column in (also or {}).items()])
     return per_land.select(
         "timestamp", "park_id", *RIDE_LINEAGE,
         F.col("g.land_id").alias("land_id"),
         F.col("g.land_name").alias("land_name"),
+        *([F.col("g.of_line").alias("of_line")] if also else []),
+        *[F.when(F.col("g.of_line"), F.col(name)).alias(name) for name in also or {}],
         F.explode("g.rides").alias("r"),
     )
 
 
+# Typed fields of a ride element: column, path and type.
+RIDE_FIELDS = [
+    ("ride_id", "$.id", "bigint"),
+    ("ride_name", "$.name", "string"),
+    ("is_open", "$.is_open", "boolean"),
+    ("wait_time", "$.wait_time", "bigint"),
+    ("last_updated", "$.last_updated", "timestamp"),
+]
+
+
+def _typed_rides(elements: DataFrame, *keep: str) -> DataFrame:
+    fields = [typed(json_scalar(F.col("r"), path), kind).alias(name) for name, path, kind in RIDE_FIELDS]
+    rows = elements.select("timestamp", "park_id", "land_id", "land_name", *fields, *RIDE_LINEAGE, *keep)
+    return rows.select(
+        *RIDE_WAITS_COLUMNS[:8], wait_category(F.col("wait_time")).alias("wait_time_category"), "last_updated", *RIDE_LINEAGE, *keep)
+
+
 def ride_rows(lines: DataFrame) -> DataFrame:
     """One typed row per ride occurrence of each usable waits line.
 
@@ -59,22 +77,34 @@ def ride_rows(lines: DataFrame) -> DataFrame:
     Input: rows of :func:`classify_wait_lines`.  Output: the ten silver columns
     plus ``file_path`` and ``line_id``.
     """
-    r = F.col("r")
-    typed = ride_elements(lines).select(
-        "timestamp", "park_id", "land_id", "land_name",
-        as_long(json_scalar(r, "$.id")).alias("ride_id"),
-        json_scalar(r, "$.name").alias("ride_name"),
-        as_bool(json_scalar(r, "$.is_open")).alias("is_open"),
-        as_long(json_scalar(r, "$.wait_time")).alias("wait_time"),
-        as_instant(json_scalar(r, "$.last_updated")).alias("last_updated"),
-        *RIDE_LINEAGE,
-    )
-    return typed.select(
-        *RIDE_WAITS_COLUMNS[:8],
-        wait_category(F.col("wait_time")).alias("wait_time_category"),
-        "last_updated",
-        *RIDE_LINEAGE,
+    return _typed_rides(ride_elements(lines))
+
+
+def checked_ride_rows(lines: DataFrame) -> DataFrame:
+    """The rows of :func:`ride_rows` with ``offences``: fields whose text does not
+    cast, as (field, raw), or NULL.
+
+    A line gives one more row, without a ride and with ``of_line`` true, for what
+    is wrong with the line itself: its folder, its text or its park id.
+    """
+    park_id = json_scalar(F.col("doc"), "$.park_id")
+    folder = F.concat_ws("/", "year", "month", "day", "hour", "minute")
+
+    def offence(name: str, raw: Column) -> Column:
+        return F.struct(F.lit(name).alias("field"), raw.alias("raw"))
+
+    own = (
+        F.when(F.col("status") == "bad_partition", offence("partition", folder))
+        .when(F.col("status") != "ok", offence("line", F.col("line")))
+        .when(scalar_offence(park_id, "bigint"), offence("park_id", park_id))
     )
+    elements = ride_elements(lines, {"own": own})
+    checked = [(name, json_scalar(F.col("r"), path)) for name, path, kind in RIDE_FIELDS if kind != "string"]
+    rows = _typed_rides(elements, "of_line", "own", "r")
+    wrong = [text.isNotNull() & F.col(name).isNull() for name, text in checked]
+    found = F.array_compact(F.array(*[F.when(bad, offence(name, text)) for bad, (name, text) in zip(wrong, checked, strict=True)]))
+    offences = F.when(F.col("own").isNotNull(), F.array("own")).when(reduce(Column.__or__, wrong), found)
+    return rows.withColumn("offences", offences).drop("own", "r")
 
 
 def park_elements(lines: DataFrame) -> DataFrame:
@@ -102,7 +132,7 @@ def catalog_parks(ok_lines: DataFrame, processed_at=None) -> DataFrame:
     stamp = F.current_timestamp() if processed_at is None else F.lit(processed_at).cast("timestamp")
     exploded = park_elements(ok_lines)
     p = F.col("p")
-    typed = exploded.select(
+    parks = exploded.select(
         "company_id", "company_name",
         as_long(json_scalar(p, "$.id")).alias("park_id"),
         json_scalar(p, "$.name").alias("park_name"),
@@ -113,7 +143,7 @@ def catalog_parks(ok_lines: DataFrame, processed_at=None) -> DataFrame:
         json_scalar(p, "$.timezone").alias("timezone"),
         "loaded_at", "file_path", "line_no", "park_pos", "region",
     )
-    return typed.select(
+    return parks.select(
         *PARK_CATALOG_COLUMNS[:10],
         (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("has_coordinates"),
         F.col("timezone").isNotNull().alias("has_timezone"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parkpulse.functions.paths import file_park_id, file_source
 from parkpulse.functions.time import partition_minute
+from parkpulse.sources.landed import with_versions
 
 PARTS = ["year", "month", "day", "hour", "minute"]
 
@@ -27,8 +28,7 @@ def file_versions(lines: DataFrame) -> DataFrame:
 
 def current_lines(lines: DataFrame) -> DataFrame:
     """Rows of the current version of every file."""
-    latest = F.max("landed_at").over(Window.partitionBy("file_path"))
-    return lines.withColumn("_latest", latest).where(F.col("landed_at") == F.col("_latest")).drop("_latest")
+    return with_versions(lines).where("visible").select(*lines.columns)
 
 
 def late_versions(lines: DataFrame, min_delay_seconds: float = 300) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parkpulse.operators.flatten import catalog_parks, ride_rows
-from parkpulse.operators.validation import catalog_offences, require_clean, wait_offences
+from parkpulse.operators.flatten import catalog_parks, checked_ride_rows, ride_rows
+from parkpulse.operators.validation import catalog_offences, found_offences, require_clean
 from parkpulse.plans import tables
 from parkpulse.schemas import (
     PARK_CATALOG,
@@ -19,6 +19,7 @@ from parkpulse.schemas import (
     RIDE_WAITS_COLUMNS,
     RIDE_WAITS_TABLE,
 )
+from parkpulse.session import staged
 from parkpulse.sources.landed import classify_catalog_lines, classify_wait_lines, usable
 
 # Stored beside the logical columns: the landed file each row came from, so
@@ -74,14 +75,15 @@ def refresh_ride_waits(lines: DataFrame, warehouse: str, strict: bool = False, k
     Strict mode fails (before anything is written) when a value does not
     parse or cast.  The previous table stays readable on any failure.
     """
-    offences = wait_offences(classify_wait_lines(lines))
+    # Lines are parsed once; the rows and the offences are both read from the result.
+    checked = staged(checked_ride_rows(usable(classify_wait_lines(lines))), "checked_rides")
+    offences = found_offences(checked)
     if strict:
         require_clean(offences, "ride waits")
     if keep_rejects:
         quarantine(offences, warehouse, "queue_times")
-    rows = ride_rows(usable(classify_wait_lines(lines, time_ordered=True)))
-    rows = rows.select(*STORED_RIDE_WAITS.fieldNames()).sortWithinPartitions(*RIDE_WAITS_CLUSTER)
-    return tables.replace(rows, waits_root(warehouse), F.to_date("timestamp"))
+    rows = checked.where("not of_line").select(*STORED_RIDE_WAITS.fieldNames())
+    return tables.replace(rows, waits_root(warehouse), F.to_date("timestamp"), RIDE_WAITS_CLUSTER)
 
 
 def refresh_park_catalog(

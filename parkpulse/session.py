@@ -5,6 +5,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 32 << 20
+"""Largest estimated size of a table that ``small_side`` sends to every executor."""
 
 # Settings every job relies on: instants are UTC, casts are ANSI, and a JSON
 # object that repeats a key keeps its last value (as most JSON readers do).
@@ -107,3 +111,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_root(df.sparkSession, name)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, name: str, row_bytes: int) -> DataFrame:
+    """Stage a table that is usually small, for a join with large rows.
+
+    It is broadcast only if its counted rows stay within ``BROADCAST_BYTES``;
+    beyond that both sides of the join are shuffled.
+    """
+    table = staged(df, name)
+    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table

@@ -7,13 +7,14 @@ second collector).  Its current version is the one with the greatest
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.functions.json import as_long, is_object_line, json_array, json_kind, json_scalar, parse_line
 from parkpulse.functions.paths import file_region
 from parkpulse.functions.time import partition_minute
 from parkpulse.schemas import LANDED_LINES
+from parkpulse.session import small_side
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
@@ -48,28 +49,25 @@ def read_landed_ndjson(spark: SparkSession, root: str, source: str) -> DataFrame
     )
 
 
-# A file path determines its partition values, so grouping by these keys is
-# grouping by file; leading with the minute lets a range partitioning on them
-# keep each task on a narrow slice of time.
-VERSION_KEYS = ["year", "month", "day", "hour", "minute", "file_path"]
+def _spread(lines: DataFrame) -> DataFrame:
+    """Deal the lines of a few files to all cores.  Stored JSON is small for the
+    work of parsing it, and a file can hold few parts that Spark reads apart."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(2 * cores, "file_path") if 0 < len(lines.inputFiles()) < cores else lines
 
 
-def with_versions(lines: DataFrame, time_ordered: bool = False) -> DataFrame:
+def with_versions(lines: DataFrame) -> DataFrame:
     """Add ``visible`` (row of its file's current version) and ``snapshot_ts``.
 
-    One shuffle, keyed by file: every version of a file meets in one task.  A
-    path holds one park's (or one region's) payload for one minute, so no key
-    is hot even when one park holds a large share of all rows.  With
-    ``time_ordered`` the shuffle is a range partitioning on (minute folder,
-    file), which the window accepts as is; a date-partitioned write after it
-    then produces few files per date without another shuffle.
+    Few files are landed more than once.  They are found by file path and landing
+    time alone, and joined to the lines, so that the lines themselves stay where
+    they are read.
     """
-    if time_ordered:
-        lines = lines.repartitionByRange(*VERSION_KEYS)
-    latest = F.max("landed_at").over(Window.partitionBy(*VERSION_KEYS))
-    return lines.withColumn("visible", F.col("landed_at") == latest).withColumn(
-        "snapshot_ts", partition_minute()
-    )
+    landings = lines.groupBy("file_path").agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("latest"))
+    again = small_side(landings.where("first < latest").select("file_path", "latest"), "landed_again", 150)
+    return _spread(lines).join(again, "file_path", "left").select(
+        *lines.columns, (F.col("landed_at") == F.coalesce("latest", "landed_at")).alias("visible"),
+        partition_minute().alias("snapshot_ts"))
 
 
 def _status(v: Column) -> Column:
@@ -85,13 +83,13 @@ def _count(arr: Column) -> Column:
     return F.when(arr.isNotNull(), F.size(arr))
 
 
-def classify_wait_lines(lines: DataFrame, time_ordered: bool = False) -> DataFrame:
+def classify_wait_lines(lines: DataFrame) -> DataFrame:
     """Landing-log rows of waits files with version, status and top-level facts.
 
     Adds ``visible, snapshot_ts, status, doc`` (the parsed VARIANT, NULL unless
     ok), ``park_id, lands_count, root_rides_count``.
     """
-    x = with_versions(lines, time_ordered).withColumn("_v", parse_line(F.col("line")))
+    x = with_versions(lines).withColumn("_v", parse_line(F.col("line")))
     x = x.withColumn("status", _status(F.col("_v")))
     doc = F.when(F.col("status") == "ok", F.col("_v"))
     x = x.withColumn("doc", doc).drop("_v")
@@ -104,13 +102,13 @@ def classify_wait_lines(lines: DataFrame, time_ordered: bool = False) -> DataFra
     )
 
 
-def classify_catalog_lines(lines: DataFrame, time_ordered: bool = False) -> DataFrame:
+def classify_catalog_lines(lines: DataFrame) -> DataFrame:
     """Landing-log rows of catalog files with version, status and entry facts.
 
     Adds ``visible, snapshot_ts, status, doc, region, entry_id, has_parks_key,
     parks_count``.
     """
-    x = with_versions(lines, time_ordered).withColumn("_v", parse_line(F.col("line")))
+    x = with_versions(lines).withColumn("_v", parse_line(F.col("line")))
     x = x.withColumn("status", _status(F.col("_v")))
     x = x.withColumn("doc", F.when(F.col("status") == "ok", F.col("_v"))).drop("_v")
     d = F.col("doc")
