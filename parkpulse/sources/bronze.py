@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from parkpulse import fs
 from parkpulse.schemas import BRONZE_TABLES, PARTITION_COLUMNS
+from parkpulse.session import staged
+from parkpulse.sources.landed import read_landed_folders
 
 LANDED = "file_path STRING, lines BIGINT, bytes BIGINT"
 
@@ -116,6 +118,23 @@ def register_bronze_tables(spark: SparkSession, root: str, database: str = "raw"
     )
 
 
+def read_sources(spark: SparkSession, root: str, rejects: str) -> DataFrame:
+    """Both landed sources as one table, a row for each line that is a JSON object.
+
+    ``id`` is a waits line's park or a catalog line's own id.  Other lines are
+    written to the new folder ``rejects``, with the source and folder they lie in.
+    """
+    text = F.lit(None).cast("string")
+    waits, catalogs = (read_landed_folders(spark, root, name) for name in ("queue_times", "parks_metadata"))
+    waits = waits.select(F.lit("queue_times").alias("source"), *PARTITION_COLUMNS, F.col("park_id").alias("id"),
+                         text.alias("name"), "lands", "rides", text.alias("parks"), "corrupt")
+    catalogs = catalogs.select(F.lit("parks_metadata").alias("source"), *PARTITION_COLUMNS, "id", "name",
+                               text.alias("lands"), text.alias("rides"), "parks", "corrupt")
+    rows = staged(waits.unionByName(catalogs), "landed_rows")
+    rows.where(F.col("corrupt").isNotNull()).select("source", *PARTITION_COLUMNS, "corrupt").write.parquet(rejects)
+    return rows.where(F.col("corrupt").isNull()).drop("corrupt")
+
+
 def compact(lines: DataFrame, root: str) -> str:
     """Rewrite the current versions of landed lines as a few large Parquet files
     per minute folder, keeping each line's file path and position as columns.

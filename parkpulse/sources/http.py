@@ -1,13 +1,13 @@
 """Fetching JSON documents for a table of requests, inside Spark tasks.
 
-Each task fetches its share of the requests with a small thread pool, so the
-number of requests in flight is ``tasks x concurrency``; size the input's
-partitions to keep that under the service's limit.  Only transport errors
-(timeouts, connection errors) are retried, up to ``attempts`` in all, with
-``wait_seconds`` between them; a status error or a body that is not JSON is
-final.  The transport is injectable: any callable ``(url, timeout) ->
-(http_status, body_text)`` that raises ``TransportError`` on transport
-failures.  Fetching has side effects, so write the result once before using it.
+Requests are dealt to a few tasks, so that no more are in flight at once than the
+service allows, whatever the size of the cluster; a lost task repeats only its
+own requests.  Only transport errors (timeouts, connection errors) are retried,
+up to ``attempts`` in all, with ``wait_seconds`` between them; a status error or a
+body that is not JSON is final.  The transport is injectable: any callable
+``(url, timeout) -> (http_status, body_text)`` that raises ``TransportError`` on
+transport failures.  Recorded responses can take its place.  Fetching has side
+effects, so write the result once before using it.
 """
 
 from __future__ import annotations
@@ -67,37 +67,72 @@ def fetch_one(url: str, transport, attempts: int = 3, wait_seconds: float = 2.0,
     return "transport_error", None, attempts, None
 
 
+class Recording:
+    """A transport that answers one request as its recorded attempts did, at the
+    times when they were made."""
+
+    def __init__(self, attempts):
+        self.attempts = iter(attempts if attempts is not None else [])
+        self.clock = None
+
+    def __call__(self, url: str, timeout: float):
+        attempt = next(self.attempts, None)
+        if attempt is None:
+            raise TransportError("no such attempt was recorded")
+        self.clock = attempt["sent_at"]
+        if attempt["outcome"] != "response":
+            raise TransportError(attempt["outcome"])
+        return attempt["http_status"], attempt["body"]
+
+
+CHUNK = 100
+"""Requests whose bodies a task holds at once."""
+
+
+def _fetch(requests: DataFrame, transport_of, columns: list[str], in_flight: int, tasks: int, **policy) -> DataFrame:
+    tasks = max(min(tasks, in_flight), 1)
+
+    def one(row: dict) -> tuple:
+        transport = transport_of(row)
+        answer = fetch_one(row["url"], transport, **policy)
+        return *answer, getattr(transport, "clock", None) or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+    def run(batches):
+        with ThreadPoolExecutor(max_workers=max(in_flight // tasks, 1)) as pool:
+            for batch in batches:
+                for at in range(0, len(batch), CHUNK):
+                    rows = batch.iloc[at : at + CHUNK]
+                    status, http_status, made, body, when = zip(*pool.map(one, rows.to_dict("records")), strict=True)
+                    yield pd.DataFrame({
+                        "request_id": rows["request_id"].values, "url": rows["url"].values, "status": status,
+                        "http_status": pd.array(http_status, dtype="Int32"), "attempts": made, "body": body, "fetched_at": when})
+
+    return requests.select("request_id", "url", *columns).repartition(tasks, "request_id").mapInPandas(run, FETCHED)
+
+
 def fetch_documents(
     requests: DataFrame,
     transport=urllib_transport,
     attempts: int = 3,
     wait_seconds: float = 2.0,
     timeout: float = 10.0,
-    concurrency: int = 10,
+    in_flight: int = 10,
+    tasks: int = 5,
 ) -> DataFrame:
     """Fetch ``url`` of every (request_id, url) row; one result row per request.
 
-    At most ``concurrency`` requests are in flight in all, so one task makes
-    them; an error of any kind stays with its request.
+    At most ``in_flight`` requests are made at once in all, by ``tasks`` tasks that
+    share them evenly.  An error of any kind stays with its request.
     """
+    return _fetch(
+        requests, lambda row: transport, [], in_flight, tasks, attempts=attempts, wait_seconds=wait_seconds, timeout=timeout)
 
-    def run(batches):
-        with ThreadPoolExecutor(max_workers=concurrency) as pool:
-            for pdf in batches:
-                results = list(
-                    pool.map(lambda u: fetch_one(u, transport, attempts, wait_seconds, timeout), pdf["url"])
-                )
-                now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                yield pd.DataFrame(
-                    {
-                        "request_id": pdf["request_id"].values,
-                        "url": pdf["url"].values,
-                        "status": [r[0] for r in results],
-                        "http_status": pd.array([r[1] for r in results], dtype="Int32"),
-                        "attempts": [r[2] for r in results],
-                        "body": [r[3] for r in results],
-                        "fetched_at": [now] * len(results),
-                    }
-                )
-
-    return requests.select("request_id", "url").coalesce(1).mapInPandas(run, FETCHED)
+
+def replay_documents(requests: DataFrame, attempts: int = 3, in_flight: int = 10, tasks: int = 5) -> DataFrame:
+    """Like ``fetch_documents``, answered from recordings instead of a network.
+
+    ``requests`` also holds ``recorded``: the attempts once made for the request, in
+    order, as an array of (outcome, http_status, body, sent_at).
+    """
+    return _fetch(
+        requests, lambda row: Recording(row["recorded"]), ["recorded"], in_flight, tasks, attempts=attempts, wait_seconds=0, timeout=0)

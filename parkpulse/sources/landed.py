@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkpulse.functions.json import as_long, is_object_line, json_array, json_kind, json_scalar, parse_line
+from parkpulse.functions.json import as_long, is_object_line, json_array, json_kind, json_scalar, parse_line, typed
 from parkpulse.functions.paths import file_region
 from parkpulse.functions.time import partition_minute
-from parkpulse.schemas import LANDED_LINES
+from parkpulse.schemas import BRONZE_TABLES, PARTITION_COLUMNS
 from parkpulse.session import small_side
 
 
@@ -22,31 +22,29 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_landed_ndjson(spark: SparkSession, root: str, source: str) -> DataFrame:
-    """Read newline-delimited JSON files landed under ``root/source=<source>/``
-    into landing-log rows.  Partition values stay strings; ``landed_at`` is the
-    file's modification time and ``line_no`` the line's position in its file."""
-    base = f"{root.rstrip('/')}/source={source}"
-    files = (
-        spark.read.option("basePath", base)
-        .schema("value STRING, year STRING, month STRING, day STRING, hour STRING, minute STRING")
-        .text(base, wholetext=True)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("_abs"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-        )
-    )
-    rel = F.concat(F.lit(f"source={source}/"), F.regexp_extract("_abs", r"source=[^/]*/(.*)$", 1))
-    lines = files.select(
-        rel.alias("file_path"),
-        "year", "month", "day", "hour", "minute", "landed_at",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("line_no", "line"),
-    )
-    return lines.select(
-        F.xxhash64("file_path", "landed_at", "line_no").alias("line_id"),
-        *[c for c in LANDED_LINES.fieldNames() if c != "line_id"],
-    )
+def read_landed_folders(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """The files landed under ``root/source=<source>/`` as a table.
+
+    Output: the fields declared for the source (JSON ones as text, NULL when
+    missing or null), the folder values exactly as the folders spell them, and
+    ``corrupt``: the line, where it is no JSON object and so has no fields.
+
+    Lines are read as text and parsed after.  Spark's JSON source would take a list
+    for several rows and pass over text that follows an object.
+    """
+    folder = f"{root.rstrip('/')}/source={source}"
+    names = [f"{name} STRING" for name in PARTITION_COLUMNS]
+    lines = spark.read.schema(f"line STRING, {', '.join(names)}").option("lineSep", "\n").text(folder)
+    parsed = lines.withColumn("doc", F.when(is_object_line(F.col("line")), parse_line(F.col("line"))))
+
+    def field(name: str, kind: str) -> Column:
+        value = F.try_variant_get("doc", f"$.{name}", "variant")
+        text = F.when(~F.is_variant_null(value), F.to_json(value)) if kind == "JSON" else typed(json_scalar(value), kind.lower())
+        return text.alias(name)
+
+    return parsed.select(
+        *[field(name, kind) for name, kind in BRONZE_TABLES[source]], *PARTITION_COLUMNS,
+        F.when(F.col("doc").isNull(), F.col("line")).alias("corrupt"))
 
 
 def _spread(lines: DataFrame) -> DataFrame:

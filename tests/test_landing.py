@@ -1,3 +1,4 @@
+import json
 import os
 import time
 
@@ -11,7 +12,6 @@ from parkpulse.operators.graph import components
 from parkpulse.operators.summaries import stratified_sample
 from parkpulse.plans.incremental import cutoff_at
 from parkpulse.sources import bronze
-from parkpulse.sources.landed import read_landed_ndjson
 
 MINUTE = "year=2025/month=03/day=07/hour=04/minute=05"
 
@@ -25,8 +25,8 @@ def test_files_that_span_batches_land_whole(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(r["lines"] for r in written) == [5, 5, 5]
-    read = read_landed_ndjson(spark, str(tmp_path), "queue_times").select("file_path", "line_no", "line").collect()
-    assert sorted(map(tuple, read)) == sorted(rows)
+    read = [(path, i, line) for path in {r[0] for r in rows} for i, line in enumerate((tmp_path / path).read_text().splitlines())]
+    assert sorted(read) == sorted(rows)
 
 
 def test_registering_another_folder_reads_that_folder(spark, tmp_path):
@@ -40,6 +40,24 @@ def test_registering_another_folder_reads_that_folder(spark, tmp_path):
         ("queue_times", 3, "rides", "JSON", False), ("queue_times", 4, "year", "STRING", True)]
 
 
+def test_reading_landed_folders(spark, tmp_path):
+    folders = {"06": [{"park_id": "5", "lands": [{"id": 1}], "rides": None, "more": 1}, {"park_id": "x", "rides": {"id": 2}}],
+               "6": [{"park_id": 7}], "60": [{}, {}]}
+    broken = ['{"park_id":1', '[{"park_id":1},{"park_id":2}]', '{"park_id":3} and more', "null", "4", ""]
+    rows = [(f"source=queue_times/{MINUTE[:-2]}{m}/a.json", i, json.dumps(d)) for m, docs in folders.items() for i, d in enumerate(docs)]
+    rows += [(f"source=queue_times/{MINUTE[:-2]}6/b.json", i, line) for i, line in enumerate(broken)]
+    rows += [(f"source=parks_metadata/{MINUTE}/c.json", 0, '{"id":12,"name":" Ünder ","parks":[]}'),
+             (f"source=parks_metadata/{MINUTE}/c.json", 1, '{"id":1.5,"name":{"en":"E"}}')]
+    bronze.land_ndjson(spark.createDataFrame(rows, "file_path STRING, line_no INT, line STRING"), str(tmp_path / "in")).count()
+    found = bronze.read_sources(spark, str(tmp_path / "in"), str(tmp_path / "out")).drop("year", "month", "day", "hour").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([
+        ("queue_times", "06", 5, None, '[{"id":1}]', None, None), ("queue_times", "06", None, None, None, '{"id":2}', None),
+        ("queue_times", "6", 7, None, None, None, None), *[("queue_times", "60", None, None, None, None, None)] * 2,
+        ("parks_metadata", "05", 12, " Ünder ", None, None, "[]"), ("parks_metadata", "05", None, None, None, None, None)], key=repr)
+    kept = spark.read.parquet(str(tmp_path / "out")).select("source", "minute", "corrupt").collect()
+    assert sorted(map(tuple, kept)) == sorted(("queue_times", "6", line) for line in broken)
+
+
 def test_a_line_is_one_json_value(spark):
     good = ['{"a":1}', ' {"a":[1]} ', "[]", "null", '"x"', '{"x":1,"x":2}']
     bad = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1}] x', '{"a":1}} x', '1,"w":2', "1,2", "", "{"]
