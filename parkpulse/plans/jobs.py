@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.operators import catalog as cat
-from parkpulse.operators import enrich, fetch, graph, landing, learn, names, observations, payloads, spatial, summaries
+from parkpulse.operators import enrich, fetch, graph, landing, learn, names, observations, payloads, sketches, spatial, summaries
 from parkpulse.operators.flatten import catalog_parks
 from parkpulse.operators.validation import catalog_offences, wait_offences
-from parkpulse.plans import collector, incremental, refresh, tables
+from parkpulse.plans import collector, incremental, layout, refresh, tables
 from parkpulse.schemas import RIDE_WAITS_COLUMNS
 from parkpulse.session import configure, ensure_checkpoint_dir, staged, work_root
 from parkpulse.sources import bronze
@@ -335,6 +335,12 @@ def approx_distinct_rides_per_day(spark: SparkSession, folder: str) -> DataFrame
     return summaries.distinct_rides_per_day(ride_rows(spark, folder))
 
 
+def rides_run_per_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rides that ran in the day, week and four weeks up to each date."""
+    summaries_of_days = staged(sketches.daily_rides(ride_rows(spark, folder)), "daily_rides")
+    return sketches.rides_per_period(summaries_of_days)
+
+
 def stratified_wait_sample(spark: SparkSession, folder: str) -> DataFrame:
     rows = refresh.silver_ride_rows(wait_lines(spark, folder))
     return summaries.stratified_sample(rows, per_group=100, seed=7).select(*RIDE_WAITS_COLUMNS)
@@ -449,6 +455,13 @@ def backfill_silver_dates(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.read_ride_waits(spark, warehouse)
 
 
+def ride_history_layout(spark: SparkSession, folder: str, files: int = 64) -> DataFrame:
+    """Store the ride history for lookups by park and by hour, and measure them."""
+    path = f"{work_root(spark, 'ride_history_layout')}/table"
+    layout.write_layout(staged(ride_rows(spark, folder), "ride_history"), path, ("park_id", "timestamp"), files)
+    return layout.ride_lookups(spark.read.parquet(path))
+
+
 # ---- bronze storage --------------------------------------------------------------
 
 
