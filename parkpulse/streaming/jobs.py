@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from parkpulse import fs
-from parkpulse.functions.time import partition_minute
 from parkpulse.operators import fetch
 from parkpulse.operators.flatten import ride_rows
 from parkpulse.operators.observations import (
@@ -162,119 +160,6 @@ def read_alerts(spark: SparkSession, warehouse: str) -> DataFrame:
     return status_changes(tables.read(spark, _live_root(warehouse, "closure_alerts"), TURNS))
 
 
-# ---- fifteen-minute park waits with allowed lateness --------------------------
-
-PARTIALS = T.StructType(
-    [
-        T.StructField("file_path", T.StringType()),
-        T.StructField("park_id", T.LongType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("total", T.LongType()),
-    ]
-)
-WINDOWS = T.StructType(
-    [
-        T.StructField("park_id", T.LongType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("rides", T.LongType()),
-        T.StructField("avg_wait", T.DoubleType()),
-    ]
-)
-
-
-def _high_water(spark: SparkSession, root: str) -> int | None:
-    """Newest landing time seen so far, in microseconds since 1970."""
-    names = [n for n in fs.list_names(spark, f"{root}/_progress") if n.isdigit()]
-    if not names:
-        return None
-    return int(fs.read_text(spark, f"{root}/_progress/{max(names)}"))
-
-
-def _emit_windows(spark, partial_root, out_root, lo, hi, window, lateness):
-    """Write the windows whose closing time (start + window + lateness) lies in
-    [lo, hi), in microseconds since 1970; None is no bound."""
-    close = F.unix_micros("window_start") + int((window + lateness).total_seconds()) * 1_000_000
-    cond = F.lit(True)
-    if hi is not None:
-        cond = cond & (close < hi)
-    if lo is not None:
-        cond = cond & (close >= lo)
-    parts = tables.read(spark, partial_root, PARTIALS).where(cond)
-    final = parts.groupBy("park_id", "window_start").agg(
-        F.sum("n").alias("rides"), (F.sum("total") / F.sum("n")).alias("avg_wait")
-    ).where(F.col("rides") > 0)
-    dates = _dates(final, "window_start")
-    if not dates:
-        return
-    old = _read_dates(spark, out_root, WINDOWS, dates)
-    # A window written before (a retried batch, a second closing) is replaced.
-    kept = old.join(final.select("park_id", "window_start"), ["park_id", "window_start"], "left_anti")
-    tables.overwrite_dates(kept.unionByName(final.select(*WINDOWS.fieldNames())), out_root, F.to_date("window_start"), dates)
-
-
-def start_windowed_waits(
-    stream: DataFrame,
-    warehouse: str,
-    checkpoint: str,
-    once: bool = True,
-    window: dt.timedelta = dt.timedelta(minutes=15),
-    lateness: dt.timedelta = dt.timedelta(minutes=30),
-) -> StreamingQuery:
-    """Mean wait of open rides per park and 15-minute window (aligned to the hour).
-
-    A file version counts towards a window when it became visible no later than
-    ``lateness`` after the window closed; a later version is dropped and leaves
-    the earlier one in force.  Each file's contribution is kept as a partial
-    (count, sum) and replaced when the file is re-landed.  A window is written
-    once, when the newest landing seen passes its closing time;
-    :func:`close_open_windows` writes the rest when the input ends.
-    """
-    root = _live_root(warehouse, "park_waits_15m")
-    partial_root = f"{root}/_partials"
-    wsec = int(window.total_seconds())
-    limit = int((window + lateness).total_seconds())
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        opened = F.timestamp_seconds(F.floor(F.unix_seconds(partition_minute()) / wsec) * wsec)
-        in_time = batch.where(F.col("landed_at") <= opened + F.expr(f"INTERVAL {limit} SECONDS"))
-        scanned = _current_in_batch(in_time, classify_wait_lines)
-        dates = _dates(scanned, "snapshot_ts")
-        if dates:
-            rows = ride_rows(scanned).where(
-                F.col("park_id").isNotNull() & F.col("is_open") & (F.col("wait_time") >= 0)
-            )
-            start = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / wsec) * wsec)
-            rows = rows.withColumn("window_start", start)
-            new_parts = rows.groupBy("file_path", "park_id", "window_start").agg(
-                F.count(F.lit(1)).alias("n"), F.sum("wait_time").alias("total")
-            )
-            kept = _read_dates(spark, partial_root, PARTIALS, dates).join(scanned.select("file_path").distinct(), "file_path", "left_anti")
-            tables.overwrite_dates(kept.unionByName(new_parts), partial_root, F.to_date("window_start"), dates)
-        prev = _high_water(spark, root)
-        newest = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-        high = max([t for t in (prev, newest) if t is not None], default=None)
-        if high is None:
-            return
-        _emit_windows(spark, partial_root, root, prev, high, window, lateness)
-        marker = f"{root}/_progress/{batch_id:020d}"
-        if not fs.exists(spark, marker):
-            fs.write_new_text(spark, marker, str(high))
-
-    return _start(stream, apply, checkpoint, once)
-
-
-def close_open_windows(spark: SparkSession, warehouse: str, window=dt.timedelta(minutes=15), lateness=dt.timedelta(minutes=30)):
-    """At the end of the input, write every window not yet written."""
-    root = _live_root(warehouse, "park_waits_15m")
-    _emit_windows(spark, f"{root}/_partials", root, _high_water(spark, root), None, window, lateness)
-
-
-def read_windowed_waits(spark: SparkSession, warehouse: str) -> DataFrame:
-    return tables.read(spark, _live_root(warehouse, "park_waits_15m"), WINDOWS)
-
-
 # ---- fetch health ---------------------------------------------------------------
 
 REQUESTS = T.StructType(

@@ -7,7 +7,7 @@ import pytest
 
 from parkpulse.operators.observations import current_board, observations, status_changes
 from parkpulse.plans.refresh import silver_ride_rows
-from parkpulse.streaming import jobs
+from parkpulse.streaming import jobs, windows
 from parkpulse.streaming.sources import landed_line_stream
 from tests.conftest import landed_lines
 
@@ -57,14 +57,24 @@ def test_live_tables_follow_files_landed_again(spark, warehouse, feed, start, re
     assert sorted(map(tuple, live.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr) != []
 
 
-@pytest.mark.parametrize("together", [False, True])
-def test_windows_keep_the_last_version_in_time(spark, warehouse, feed, together):
+@pytest.mark.parametrize("order", ["together", "in turn", "newest first"])
+def test_windows_keep_the_last_version_in_time(spark, warehouse, tmp_path, feed, order):
     versions = [
         _file(7, 4, 5, [(1, True, 10), (2, True, 20)], _at(7, 4, 6)),
         _file(7, 4, 5, [(1, True, 40)], _at(7, 4, 45)),  # just in time for the window from 4:00
         _file(7, 4, 5, [], _at(7, 4, 46)),  # too late: neither adds rows nor takes any away
+        _file(7, 4, 10, [(1, True, 10), (3, False, 90), (4, True, -1), (5, True, None)], _at(7, 4, 30)),
+        _file(7, 4, 15, [(1, False, 0)], _at(7, 4, 31)),
     ]
-    feed(jobs.start_windowed_waits, [versions] if together else [[v] for v in versions], warehouse)
-    for _ in range(2):
-        jobs.close_open_windows(spark, warehouse)
-        assert [(r["park_id"], r["rides"], r["avg_wait"]) for r in jobs.read_windowed_waits(spark, warehouse).collect()] == [(1, 1, 40.0)]
+    batches = {"together": [versions], "in turn": [[v] for v in versions], "newest first": [[v] for v in versions[::-1]]}[order]
+
+    def start(stream, *folders):
+        return windows.start_windowed_waits(stream, *folders, disorder=dt.timedelta(hours=1))
+
+    feed(start, batches, warehouse)
+    assert windows.read_windowed_waits(spark, warehouse).count() == 0  # something could still arrive
+    for day in (8, 9):
+        windows.land_end_marker(spark, str(tmp_path / "landing"), _at(day, 0, 0))
+        feed(start, [[_file(10, 0, 0, [], _at(day, 0, 1), "later")]], warehouse)
+        found = windows.read_windowed_waits(spark, warehouse).collect()
+        assert [tuple(r) for r in found] == [(1, _at(7, 4, 0), 2, 25.0)]
