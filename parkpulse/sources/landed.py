@@ -68,6 +68,16 @@ def with_versions(lines: DataFrame) -> DataFrame:
         partition_minute().alias("snapshot_ts"))
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Lines with versions and ``_v``, the parsed line.
+
+    Spark moves filters towards the scan, and with them the expressions that they
+    test.  It can't move them past ``explode``, so each line is parsed once, after
+    the lines were dealt out.
+    """
+    return with_versions(lines).select("*", F.explode(F.array(parse_line(F.col("line")))).alias("_v"))
+
+
 def _status(v: Column) -> Column:
     return (
         F.when(F.col("snapshot_ts").isNull(), "bad_partition")
@@ -87,7 +97,7 @@ def classify_wait_lines(lines: DataFrame) -> DataFrame:
     Adds ``visible, snapshot_ts, status, doc`` (the parsed VARIANT, NULL unless
     ok), ``park_id, lands_count, root_rides_count``.
     """
-    x = with_versions(lines).withColumn("_v", parse_line(F.col("line")))
+    x = _parsed(lines)
     x = x.withColumn("status", _status(F.col("_v")))
     doc = F.when(F.col("status") == "ok", F.col("_v"))
     x = x.withColumn("doc", doc).drop("_v")
@@ -106,7 +116,7 @@ def classify_catalog_lines(lines: DataFrame) -> DataFrame:
     Adds ``visible, snapshot_ts, status, doc, region, entry_id, has_parks_key,
     parks_count``.
     """
-    x = with_versions(lines).withColumn("_v", parse_line(F.col("line")))
+    x = _parsed(lines)
     x = x.withColumn("status", _status(F.col("_v")))
     x = x.withColumn("doc", F.when(F.col("status") == "ok", F.col("_v"))).drop("_v")
     d = F.col("doc")
