@@ -286,15 +286,17 @@ def _bundles(distinct: DataFrame) -> DataFrame:
     """Texts that may link: node, component.  In every band, each text is
     measured against the first and the last text that share its key.  Where this
     leaves several groups with one key, all their texts are measured."""
-    keyed = distinct.select("doc_id", "bits", F.explode("bands").alias("key"))
+    # Most keys belong to one text alone.  Ids find the others; only their rows carry hashes.
+    keys = distinct.select("doc_id", F.explode("bands").alias("key"))
+    met_keys = staged(keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("key"), "shared-keys")
+    keyed = staged(keys.join(met_keys, "key").join(distinct.select("doc_id", "bits"), "doc_id"), "shared-hashes")
     row = F.struct("doc_id", "bits")
-    ends = staged(keyed.groupBy("key").agg(F.min(row).alias("first"), F.max(row).alias("last"), F.count("*").alias("n")).where(
-        "first.doc_id != last.doc_id"), "shared-keys")
+    ends = staged(keyed.groupBy("key").agg(F.min(row).alias("first"), F.max(row).alias("last"), F.count("*").alias("n")), "ends")
     met = keyed.join(ends, "key").select("doc_id", "bits", F.explode(F.array("first", "last")).alias("other"))
     groups = connected_components(met.where(_alike(F.col("bits"), F.col("other.bits"))).select("doc_id", F.col("other.doc_id").alias("other")))
 
-    grouped = distinct.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "bits", F.coalesce("component", "doc_id").alias("group"), F.explode("bands").alias("key"))
+    grouped = keyed.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "bits", F.coalesce("component", "doc_id").alias("group"), "key")
     shared = grouped.join(ends.where("n > 2").select("key", "n"), "key")
     several = staged(shared.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key"), "open-keys")
     more = _alike_across(shared.join(several, "key"), ALIKE)
@@ -343,7 +345,8 @@ def ngram_duplicates(docs: DataFrame) -> DataFrame:
     signed = staged(docs.mapInArrow(
         _signatures, "doc_id long, n_shingles long, print binary, bands array<long>, bits array<long>"), "signatures")
     first = F.min_by(F.struct("bands", "bits"), "doc_id").alias("hashes")
-    distinct = signed.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"), first).select("print", "doc_id", "hashes.*")
+    distinct = staged(
+        signed.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"), first).select("print", "doc_id", "hashes.*"), "distinct")
     bundles = _bundles(distinct)
     sizes = bundles.groupBy("component").agg(F.ceil(F.count("*") / CELL).cast("int").alias("parts"))
     members = staged(bundles.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("bundle"), "parts"), "bundles")
