@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from parkpulse.schemas import RIDE_WAITS_COLUMNS
 
 
+SAMPLE_PARTS = 256
+"""Parts in which a group's sample is first drawn."""
+
+
 def counted_wait(require_non_negative: bool = True) -> Column:
     """The wait of a row that counts towards averages: the ride is open and the
     wait is known (and not negative)."""
@@ -172,28 +176,13 @@ def stratified_sample(rows: DataFrame, per_group: int = 100, seed: int = 7, by:
 
     Every row gets a uniform key, a hash of the seed and the row (which should
     hold where it came from), so a seed repeats its draw whatever the layout of
-    the data; a group's sample is its rows
-    with the ``per_group`` smallest keys.  To avoid sorting a large group in
-    one task, rows are first thinned per group to those whose key falls below
-    a threshold that keeps, with overwhelming probability, more than
-    ``per_group`` rows; a group that keeps too few is redrawn from all its rows,
-    so the result is exact, not capped.
+    the data; a group's sample is its rows with the ``per_group`` smallest keys.
+    Identical rows share a key and count as often as they occur.  The smallest
+    keys are found in parts of each group first, so no task sorts a large group.
     """
-    keyed = rows.where(F.col(by).isNotNull()).withColumn(
-        "_u", F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(1 << 53)) / float(1 << 53))
-    sizes = keyed.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
-    # Expected kept rows: per_group + 8 standard deviations of headroom.
-    target = float(per_group) + 8.0 * (per_group ** 0.5) + 8.0
-    thresholds = sizes.select(by, "_n", F.least(F.lit(1.0), F.lit(target) / F.col("_n")).alias("_t"))
-    thin = keyed.join(thresholds, by).where(F.col("_u") <= F.col("_t"))
-    kept = thin.groupBy(by).agg(F.count(F.lit(1)).alias("_k"))
-    short = kept.join(thresholds, by).where(F.col("_k") < F.least(F.col("_n"), F.lit(per_group))).select(by)
-    pool = thin.join(short, by, "left_anti").unionByName(
-        keyed.join(short, by, "left_semi").join(thresholds, by)
-    )
-    order = Window.partitionBy(by).orderBy("_u")
-    return (
-        pool.withColumn("_r", F.row_number().over(order))
-        .where(F.col("_r") <= per_group)
-        .drop("_u", "_n", "_t", "_r")
-    )
+    keyed = rows.where(F.col(by).isNotNull()).withColumns(
+        {"_u": F.xxhash64(F.lit(seed), *rows.columns), "_part": F.pmod(F.spark_partition_id(), F.lit(SAMPLE_PARTS))})
+    for keys in ([by, "_part"], [by]):
+        order = Window.partitionBy(*keys).orderBy("_u")
+        keyed = keyed.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= per_group).drop("_r")
+    return keyed.drop("_u", "_part")

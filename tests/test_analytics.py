@@ -97,10 +97,11 @@ def test_downtime_brute_force(spark):
 
 def test_stratified_sample_exact_sizes(spark):
     rows = [(T0, p, None, "General", i, None, True, i % 50, None, None) for p, n in [(1, 250), (2, 40)] for i in range(n)]
+    rows += [(T0, 3, None, "General", 7, None, True, 5, None, None)] * 1000  # one ride repeated in a single line
     df = spark.createDataFrame(rows, RIDE_WAITS)
     got = summaries.stratified_sample(df, per_group=100, seed=1)
     counts = {r["park_id"]: r["count"] for r in got.groupBy("park_id").count().collect()}
-    assert counts == {1: 100, 2: 40}
+    assert counts == {1: 100, 2: 40, 3: 100}
     again = summaries.stratified_sample(df, per_group=100, seed=1)
     assert sorted(r["ride_id"] for r in got.collect()) == sorted(r["ride_id"] for r in again.collect())
 
