@@ -1,7 +1,9 @@
 """Near-duplicate embeddings by sorted projection passes.
 
 A pass hashes every vector to the signs of its random projections and sorts by
-these bits in order, so that close vectors tend to stand close.  Each vector is
+these bits in order, so that close vectors tend to stand close.  Projections are
+taken from the mean direction of all vectors, so that the signs part the table
+evenly even where the vectors lean one way.  Each vector is
 compared with a bounded window of neighbours, and verified pairs are united
 across all passes.  The links inside each group found are then counted exactly.
 
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.llm.common import read_table, sorted_groups, spanning_links
-from parkpulse.llm.vectors import matrix, usable_vectors
+from parkpulse.llm.vectors import comparable, matrix, usable_vectors
 from parkpulse.operators.components import connected_components
 from parkpulse.session import staged
 
@@ -33,10 +35,18 @@ CHUNK = 1024
 """Vectors of one group that are compared with as many others in one step."""
 
 
-def passes_needed(rows: int, cosine: float) -> int:
+WIDEST = 0.5
+"""Smallest cosine, seen from the mean, that the number of passes allows for.  It
+is reached where vectors have a mean cosine of 0.8; they are mostly one group."""
+
+
+def passes_needed(rows: int, cosine: float, lean: float = 0.0) -> int:
     """Two vectors meet in a pass if they agree in the bits that narrow ``rows``
-    down to a window; more rows take more bits, and so more passes."""
-    agree = 1 - math.acos(cosine) / math.pi
+    down to a window; more rows take more bits, and so more passes.  ``lean`` is
+    the mean cosine of all vectors: the more they lean one way, the wider apart
+    two of them look from their mean."""
+    seen = 1 - (1 - cosine) / max(1 - lean, 1e-9)
+    agree = 1 - math.acos(max(seen, min(cosine, WIDEST))) / math.pi
     meet = agree ** max(1.0, math.log2(max(rows, 2) / WINDOW))
     return math.ceil(math.log(MISSED) / math.log1p(-meet)) if meet < 1 else 1
 
@@ -54,20 +64,46 @@ def rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, step, error.astype(np.float32)
 
 
-def _order_keys(passes: int):
+def _by_size(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows (vec_id, embedding) of a batch, by the length of their vectors."""
+    sizes = np.array([len(v) for v in batch.column(1)])
+    for size in np.unique(sizes).tolist():
+        yield size, batch.take(pa.array(np.flatnonzero(sizes == size)))
+
+
+def _direction_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for size, part in _by_size(batch):
+            vectors = matrix(part.column(1))
+            unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+            totals[size] = totals.get(size, 0) + np.append(unit.sum(0), len(unit))
+    yield pa.record_batch([pa.array(list(totals), pa.int32()), pa.array([t.tolist() for t in totals.values()], pa.list_(pa.float64()))], ["size", "total"])
+
+
+def mean_directions(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """For each length of vectors, the mean of their directions."""
+    sums = vectors.select("vec_id", "embedding").mapInArrow(_direction_sums, "size int, total array<double>")
+    places = sums.select("size", F.posexplode("total")).groupBy("size", "pos").agg(F.sum("col").alias("total")).orderBy("size", "pos").collect()
+    found: dict[int, list[float]] = {}
+    for place in places:  # one for each component, and the count last
+        found.setdefault(place["size"], []).append(place["total"])
+    return {size: np.array(total[:-1]) / total[-1] for size, total in found.items()}
+
+
+def _order_keys(passes: dict[int, int], means: dict[int, np.ndarray]):
     """Rows (vec_id, embedding) to a row of ``ORDERED`` for each pass."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.array([len(v) for v in batch.column(1)])
-            for size in np.unique(sizes).tolist():
-                part = batch.take(pa.array(np.flatnonzero(sizes == size)))
+            for size, part in _by_size(batch):
                 vectors = matrix(part.column(1))
+                centred = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) - means[size]
                 codes, step, error = rounded(vectors)
                 carried = [part.column(0), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(step), pa.array(error)]
-                for turn in range(passes):
+                for turn in range(passes[size]):
                     planes = np.random.RandomState(turn + 1).standard_normal((size, 62))
-                    bits = (vectors @ planes > 0) @ (1 << np.arange(61, -1, -1, dtype=np.int64))
+                    bits = (centred @ planes > 0) @ (1 << np.arange(61, -1, -1, dtype=np.int64))
                     n = len(vectors)
                     yield pa.record_batch(
                         [pa.array(np.full(n, size, np.int32)), pa.array(np.full(n, turn, np.int32)), pa.array(bits), *carried],
@@ -154,9 +190,9 @@ def near_duplicates(table: DataFrame, cosine: float = 0.9) -> DataFrame:
     """
     usable = usable_vectors(table)
     distinct = staged(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
-    rows = distinct.count()
-    ordered = distinct.select("vec_id", "embedding").mapInArrow(
-        _order_keys(passes_needed(rows, cosine)), ORDERED)
+    rows, means = distinct.count(), mean_directions(distinct)
+    passes = {size: passes_needed(rows, cosine, float(mean @ mean)) for size, mean in means.items()}
+    ordered = distinct.select("vec_id", "embedding").mapInArrow(_order_keys(passes, means), ORDERED)
     pairs = staged(ordered.repartitionByRange("size", "turn", "bits").sortWithinPartitions("size", "turn", "bits", "vec_id").mapInArrow(
         _window_links(cosine), "a long, b long, sure boolean"), "pairs")
     close = pairs.where(~F.col("sure")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -177,10 +213,10 @@ def near_duplicates(table: DataFrame, cosine: float = 0.9) -> DataFrame:
     found = distinct.select("vec_id", "embedding", "copies").join(counted, "vec_id", "left").join(
         groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
         "embedding", (F.coalesce("links", "copies") - 1).alias("links"), F.coalesce("component", "vec_id").alias("component"))
-    placed = usable.join(found, "embedding").select("vec_id", "links", "component")
-    return table.select(F.col("vec_id").cast("long")).join(placed, "vec_id", "left").select(
-        "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
-    ).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    placed = usable.join(found, "embedding").select("vec_id", F.col("links").alias("n_links"), F.col("component").alias("component_id"))
+    vec = F.col("vec_id").cast("long")
+    alone = table.where(~comparable()).select(vec.alias("vec_id"), F.lit(0).cast("long").alias("n_links"), vec.alias("component_id"))
+    return placed.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

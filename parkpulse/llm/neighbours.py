@@ -5,6 +5,9 @@ window around its own projection in every array; rows that fall into enough
 windows are verified by their inner product.  The windows are widened from the
 same arrays (virtual rehashing): narrow ones find a first set of neighbours,
 whose distance sets the final width and the number of collisions to ask for.
+
+Rows are indexed by ranges of similar length.  A few very long vectors would
+otherwise make all others look alike.
 """
 
 from __future__ import annotations
@@ -32,8 +35,23 @@ which a row is still verified.  Projections at right angles vary less than
 independent ones, so that 1 keeps over 99 of 100."""
 
 
+RANGE = math.sqrt(2)
+"""Most times that the longest vector of an index is as long as its shortest."""
+
+
+def length_ranges(rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Positions of the rows in ranges of similar length, longest first."""
+    norms = np.linalg.norm(rows, axis=1)
+    order = np.argsort(-norms, kind="stable")
+    falling, at = -norms[order], 0
+    while at < len(order):
+        end = max(at + 1, int(falling.searchsorted(falling[at] / RANGE, "right")))
+        yield order[at:end]
+        at = end
+
+
 class CollisionIndex:
-    """Sorted projections of one block of rows.
+    """Sorted projections of rows of similar length.
 
     The largest inner product becomes the smallest distance by one more
     component, which lifts all rows to the norm of the longest."""
@@ -78,6 +96,25 @@ class CollisionIndex:
         return (self.place - low < size).view(np.uint8).sum(0, dtype=np.uint8).astype(np.int16)
 
 
+def search_rows(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each query, ids and inner products of its ``k`` nearest rows found,
+    without rows of its own id.  An id counts once, by its nearest vector."""
+    best = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
+    least, lengths = np.full(len(queries), -np.inf), np.linalg.norm(queries, axis=1)
+    for part in length_ranges(rows):
+        index = CollisionIndex(rows[part])
+        open_queries = np.flatnonzero(least <= lengths * index.norm * (1 + 1e-9))  # no shorter row can be nearer
+        for i, (found, score) in zip(open_queries.tolist(), index.search(queries[open_queries], k + 1), strict=True):
+            other = ids[part[found]] != own[i]
+            near, score = np.concatenate([best[i][0], ids[part[found]][other]]), np.concatenate([best[i][1], score[other]])
+            order = np.lexsort((near, -score))
+            first = np.sort(np.unique(near[order], return_index=True)[1])[:k]
+            best[i] = near[order[first]], score[order[first]]
+            if len(first) == k:
+                least[i] = best[i][1][-1]
+    return best
+
+
 def _search_cells(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in sorted_groups(batches, 3):
@@ -85,14 +122,10 @@ def _search_cells(k: int):
             vectors = matrix(cell["embedding"])
             if asks.all() or not asks.any():
                 continue
-            rows, out = ids[~asks], []
-            index = CollisionIndex(vectors[~asks])
-            for query, (found, score) in zip(ids[asks].tolist(), index.search(vectors[asks], k + 1), strict=True):
-                other = rows[found] != query
-                found, score = rows[found][other], score[other]
-                best = np.lexsort((found, -score))[:k]
-                out.append((np.full(len(best), query), found[best], score[best]))
-            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["query_id", "vec_id", "score"])
+            found = search_rows(vectors[~asks], ids[~asks], vectors[asks], ids[asks], k)
+            near, score = (np.concatenate(c) for c in zip(*found, strict=True))
+            query = np.repeat(ids[asks], [len(n) for n, _ in found])
+            yield pa.record_batch([pa.array(query), pa.array(near), pa.array(score)], ["query_id", "vec_id", "score"])
 
     return search
 
@@ -108,10 +141,12 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     Input: vec_id and embedding of both; a query's own vec_id is no neighbour of
     it.  Output: query_id, rank from 1, vec_id, score; ties go to the smaller
     vec_id.  Vectors that cannot be compared (see ``usable_vectors``) take no
-    part, nor do rows of another length than the query.  Blocks of queries meet
-    blocks of rows, so a task holds two blocks whatever the size of the tables.
+    part, nor do rows with another number of components than the query.  A row that
+    occurs several times counts once, and so does a vec_id with several vectors, by
+    its nearest.  Blocks of queries meet blocks of rows, so a task holds two blocks
+    whatever the size of the tables.
     """
-    queries, rows = staged(usable_vectors(queries), "queries"), staged(usable_vectors(rows), "rows")
+    queries, rows = staged(usable_vectors(queries).distinct(), "queries"), staged(usable_vectors(rows).distinct(), "rows")
     across, down = (max(1, math.ceil(t.count() / size)) for t, size in ((queries, QUERY_BLOCK), (rows, ROW_BLOCK)))
     size = F.size("embedding").alias("size")
     spread = queries.select(
@@ -121,7 +156,7 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
         size, _each(across).alias("i"), F.pmod(F.xxhash64("vec_id"), F.lit(down)).alias("j"),
         F.lit(False).alias("query"), "vec_id", "embedding"))
     found = cells.repartition(max(across * down, 1), "size", "i", "j").sortWithinPartitions("size", "i", "j").mapInArrow(
-        _search_cells(k), "query_id long, vec_id long, score double")
+        _search_cells(k), "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

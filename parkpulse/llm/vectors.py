@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(table: DataFrame) -> DataFrame:
-    """vec_id and embedding of the vectors that can be compared: not null, not
-    zero, and without null or non-finite components."""
+def comparable() -> Column:
+    """Whether ``embedding`` is not null, not zero, and without null or
+    non-finite components.  Never null itself."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
-        F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    return F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
+
+
+def usable_vectors(table: DataFrame) -> DataFrame:
+    """vec_id and embedding of the vectors that are ``comparable``."""
+    return table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(comparable())
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pyarrow as pa
 
@@ -64,6 +66,46 @@ def test_nearest_are_found(spark):
     assert few.count() == 3 and neighbours.nearest(table.where("false"), table, 10).count() == 0
 
 
+def test_repeated_rows(spark):
+    rows = [(i, [1.0, i / 10], 0) for i in range(1, 8)] + [(1, [1.0, 0.1], 0)] * 2 + [(20, [1.0, 0.0], 0), (3, [-1.0, 0.0], 0), (9, None, 0), (9, None, 0)]
+    table = spark.createDataFrame(rows, VECTORS)
+    found = embedding_dedup.near_duplicates(table.where("vec_id != 3")).groupBy("vec_id").count().collect()
+    assert dict(map(tuple, found)) == {1: 3, 2: 1, 4: 1, 5: 1, 6: 1, 7: 1, 20: 1, 9: 2}
+    near = neighbours.nearest(table.where("vec_id = 20"), table, 5).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in near] == [(i, i, 1.0) for i in range(1, 6)]
+
+
+def test_pairs_are_found_among_vectors_that_lean_one_way(spark):
+    draw, n, pairs = np.random.RandomState(4), 6000, 500
+    rest = draw.standard_normal((n, 64))
+    rest /= np.linalg.norm(rest, axis=1, keepdims=True)
+    common = np.append(np.zeros(64), math.sqrt(0.7))
+    vectors = np.column_stack([rest * math.sqrt(0.3), np.zeros(n)]) + common  # a mean cosine of 0.7
+    side = draw.standard_normal((pairs, 64))
+    side -= (side * rest[:pairs]).sum(1, keepdims=True) * rest[:pairs]
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    seen = 1 - (1 - 0.905) / 0.3
+    near = np.column_stack([(seen * rest[:pairs] + math.sqrt(1 - seen**2) * side) * math.sqrt(0.3), np.zeros(pairs)]) + common
+    rows = [(i, r.tolist(), 0) for i, r in enumerate(np.concatenate([vectors, near]))]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    linked = {r["vec_id"] for r in found.where("vec_id != component_id").collect()}
+    assert sum(n + i in linked for i in range(pairs)) >= 0.98 * pairs
+
+
+def test_nearest_are_found_among_vectors_of_any_length():
+    draw = np.random.RandomState(6)
+    for spread in (0.0, 1.0):
+        rows = draw.standard_normal((8000, 32)) * np.exp(spread * draw.standard_normal((8000, 1)))
+        rows[0] *= 20
+        ids, asked = np.arange(len(rows)), np.arange(0, len(rows), 80)
+        hits = 0
+        for query, (near, _) in zip(asked, neighbours.search_rows(rows, ids, rows[asked], asked, 20), strict=True):
+            scores = rows @ rows[query]
+            scores[query] = -np.inf
+            hits += len(set(np.argsort(-scores)[:20]) & set(near))
+        assert hits >= 0.95 * 20 * len(asked)
+
+
 def test_article_text(spark):
     page = ('<html><head><title>T</title></head><body><nav><ul><li>menu</ul></nav><div class="ad">buy</div><article><h1>Head &amp;amp; &eacute;</h1>'
             "<p>one\n two<br>three<p><b>four<aside>side</aside><form><p>ask</form><div class='comments'><p>reply</div></article><footer>end</footer>")
