@@ -24,23 +24,29 @@ from parkpulse.llm.common import attach, read_table, sorted_groups
 from parkpulse.session import staged
 
 # Elements whose content is never main text, wherever they stand.
-DROPPED = set("aside button canvas dialog footer form head iframe math menu nav noscript object select style script svg template textarea title video audio".split())
+DROPPED = set("aside button canvas dialog footer form head iframe menu nav noscript object select style script svg template textarea title video audio".split())
 MAIN = {"article", "main"}
 BLOCKS = set("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 
-# Words in a class, id or role that mark furniture and reader comments.
-FURNITURE = set(
-    "ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
-    "consent disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo promoted related replies reply "
+# What a class, id or role is called that marks reader comments or furniture.
+COMMENTS = set("comment comments disqus replies reply".split())
+FURNITURE = COMMENTS | set(
+    "ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs complementary contentinfo cookie cookies "
+    "consent footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo promoted related "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Parts of a name that say what holds the thing named, as in "comment-list".
+HOLDERS = set("area bar block box container content inner items links list outer panel section slot thread unit wrap wrapper".split())
+# Parts of a name that say that it describes a page or article, as in "has-sidebar" or "entry-header".
+DESCRIBES = set("article entry has no post story with without".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 COPY_SHARE = 0.8
 """A page that shares more than this part of its lines is a copy, not a guide."""
 
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|annotation-xml|annotation)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^<>])*+)>", re.S | re.I)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""\shidden\b(?!\s*=\s*["']?false)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 NAMES = re.compile(r"[a-z]+")
@@ -48,11 +54,28 @@ NAMES = re.compile(r"[a-z]+")
 IN_MAIN, OPEN = 1, 0
 
 
-def _is_furniture(attributes: str) -> bool:
-    if "=" not in attributes:
-        return bool(attributes) and bool(HIDDEN.search(attributes))
-    return bool(HIDDEN.search(attributes)) or any(
-        not FURNITURE.isdisjoint(NAMES.findall(m.lower())) for m in MARKS.findall(attributes))
+def _names(name: str, things: set[str]) -> bool:
+    """Whether a class, id or role as a whole names one of ``things``:
+    "site-footer" and "comment-list" do, "related-work" and "has-sidebar" don't."""
+    parts = NAMES.findall(name)
+    while len(parts) > 1 and parts[-1] in HOLDERS:
+        parts.pop()
+    return bool(parts) and parts[-1] in things and (parts[-1] in COMMENTS or DESCRIBES.isdisjoint(parts))
+
+
+def _is_furniture(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether an element is furniture by its attributes.  In a declared article
+    headings never are by name, and sections only if they hold comments."""
+    if not attributes:
+        return False
+    if HIDDEN.search(attributes):
+        return True
+    if "=" not in attributes or tag in HEADINGS and inside:
+        return False
+    things = FURNITURE if inside else FURNITURE | {"header"}
+    if inside and tag == "section":
+        things = COMMENTS
+    return any(_names(name, things) for mark in MARKS.findall(attributes) for name in mark.strip("\"'").lower().split())
 
 
 def blocks(page: str) -> list[tuple[int, str]]:
@@ -89,9 +112,10 @@ def blocks(page: str) -> list[tuple[int, str]]:
             close()
         elif name == "br":
             words.append(" ")
-        if name in MAIN and (ends or not _is_furniture(token[4])):
+        if name in MAIN and (ends or not _is_furniture(name, token[4], bool(inside))):
             inside = max(0, inside + (-1 if ends else 1))
-        elif not ends and name not in EMPTY and name not in ("html", "body") and (name in DROPPED or _is_furniture(token[4])):
+        elif not ends and name not in EMPTY and name not in ("html", "body") and (
+                name in DROPPED or name == "header" and not inside or _is_furniture(name, token[4], bool(inside))):
             close()
             dropped, depth = name, 1
     if not dropped:

@@ -118,6 +118,19 @@ def test_article_text(spark):
     assert [found[10 + i] for i in range(4)] == [f"Story {i} is here\nand goes on {i}" for i in range(4)]
 
 
+def test_names_decide_as_a_whole():
+    def text(page):
+        return [t for _, t in html.blocks(page)]
+
+    article = ("<article><header><h1>Title</h1></header><h2 id='related-work'>Related work</h2><section id=search-methods><p>We search</section>"
+               "<section class='comment-list'><p>First!</section><div class='share'>Share</div><p title=it's>Its <b>end</b></article>")
+    assert text(article) == ["Title", "Related work", "We search", "Its end"]
+    assert text('<div class="page has-sidebar"><header>Site</header><div class="site-header">Name</div><div class="entry-header"><h1>Head</h1></div>'
+                '<p>Body</p><div id="ad-slot-3">Buy</div><ul class="nav-links"><li>Home</ul></div>') == ["Head", "Body"]
+    assert text("<p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> hold</p>") == ["Let x=1 hold"]
+    assert text('<p data-a="1 > 0" data-b=\'<\'>shown</p><br/><p>a < b and b > a</p>') == ["shown", "a < b and b > a"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     draw = np.random.RandomState(3)
     for _ in range(300):
