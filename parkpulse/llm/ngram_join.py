@@ -105,31 +105,34 @@ def _signature(grams: np.ndarray) -> tuple[bytes, list[int], list[int]]:
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = _WordHashes()
-    for ids, texts in text_slices(batches):
-        sizes, prints, bands, bits = [], [], [], []
-        for text in texts:
-            grams = ngram_set(text, known)
-            sizes.append(len(grams))
-            found = _signature(grams) if len(grams) else (None, None, None)
-            for column, value in zip((prints, bands, bits), found, strict=True):
-                column.append(value)
-        yield pa.record_batch(
-            [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "print", "bands", "bits"])
+    for batch in batches:
+        at = 0
+        for ids, texts in text_slices(iter([batch])):
+            sizes, prints, bands, bits = [], [], [], []
+            for text in texts:
+                grams = ngram_set(text, known)
+                sizes.append(len(grams))
+                found = _signature(grams) if len(grams) else (None, None, None)
+                for column, value in zip((prints, bands, bits), found, strict=True):
+                    column.append(value)
+            yield pa.record_batch(
+                [pa.array(ids, pa.int64()), batch.column(2).slice(at, len(ids)), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "n_shingles", "print", "bands", "bits"])
+            at += len(ids)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = _WordHashes()
     for ids, texts in text_slices(batches):
-        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([ngram_set(t, known).tobytes() for t in texts], pa.binary())], ["doc_id", "grams"])
+        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([ngram_set(t, known).tobytes() for t in texts], pa.binary())], ["set_id", "grams"])
 
 
 def _sharp_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (key, doc_id, group, grams) with more hashes in place of the set."""
+    """Rows (key, set_id, group, grams) with more hashes in place of the set."""
     for batch in batches:
         bits = [_two_bits(_least(np.frombuffer(g.as_py(), np.uint64), _SHARP_FACTORS)) for g in batch.column(3)]
-        yield pa.record_batch([*batch.columns[:3], pa.array(bits, pa.list_(pa.int64()))], ["key", "doc_id", "group", "bits"])
+        yield pa.record_batch([*batch.columns[:3], pa.array(bits, pa.list_(pa.int64()))], ["key", "set_id", "group", "bits"])
 
 
 class _Node:
@@ -227,13 +230,13 @@ def link_sets(sets: list[np.ndarray], role: np.ndarray, known: np.ndarray) -> li
 
 def _link_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for cell in sorted_groups(batches, 3):
-        ids = cell["doc_id"].to_numpy()
+        ids = cell["set_id"].to_numpy()
         to = link_sets([np.frombuffer(g.as_py(), np.uint64) for g in cell["grams"]], cell["role"].to_numpy(), cell["group"].to_numpy())
         yield pa.record_batch([pa.array(ids), pa.array(ids[to])], ["a", "b"])
 
 
 def _linked(cells: DataFrame) -> DataFrame:
-    return cells.select("bundle", "i", "j", "role", "group", "doc_id", "grams").repartition("bundle", "i", "j").sortWithinPartitions(
+    return cells.select("bundle", "i", "j", "role", "group", "set_id", "grams").repartition("bundle", "i", "j").sortWithinPartitions(
         "bundle", "i", "j").mapInArrow(_link_cells, "a long, b long").where("a != b")
 
 
@@ -251,7 +254,7 @@ def _meet(fewest: int):
             group = np.unique(cell["group"].to_numpy(), return_inverse=True)[1]
             if not group.any():
                 continue
-            ids, part = cell["doc_id"].to_numpy(), cell["part"].to_numpy()
+            ids, part = cell["set_id"].to_numpy(), cell["part"].to_numpy()
             left, right = (np.flatnonzero(part == cell[side][0].as_py()) for side in ("i", "j"))
             first, second = np.split(pc.list_flatten(cell["bits"]).to_numpy().reshape(len(ids), -1), 2, axis=1)
             places = 64 * first.shape[1]
@@ -272,13 +275,13 @@ def _meet(fewest: int):
 
 def _alike_across(rows: DataFrame, fewest: int) -> DataFrame:
     """Links (a, b) that unite all groups of a key between which two texts look
-    alike.  Input: key, n (its number of texts), doc_id, group, bits.  The texts
+    alike.  Input: key, n (its number of texts), set_id, group, bits.  The texts
     of a key are dealt to blocks, and every block meets every other."""
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     met = rows.select(
-        "key", F.pmod(F.xxhash64("doc_id"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
-        "doc_id", "group", "bits")
-    cells = met.select("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "doc_id", "group", "bits")
+        "key", F.pmod(F.xxhash64("set_id"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
+        "set_id", "group", "bits")
+    cells = met.select("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "set_id", "group", "bits")
     return cells.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(_meet(fewest), "a long, b long")
 
 
@@ -287,16 +290,16 @@ def _bundles(distinct: DataFrame) -> DataFrame:
     measured against the first and the last text that share its key.  Where this
     leaves several groups with one key, all their texts are measured."""
     # Most keys belong to one text alone.  Ids find the others; only their rows carry hashes.
-    keys = distinct.select("doc_id", F.explode("bands").alias("key"))
-    met_keys = staged(keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("key"), "shared-keys")
-    keyed = staged(keys.join(met_keys, "key").join(distinct.select("doc_id", "bits"), "doc_id"), "shared-hashes")
-    row = F.struct("doc_id", "bits")
+    keys = distinct.select("set_id", F.explode("bands").alias("key"))
+    met_keys = staged(keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high").select("key"), "shared-keys")
+    keyed = staged(keys.join(met_keys, "key").join(distinct.select("set_id", "bits"), "set_id"), "shared-hashes")
+    row = F.struct("set_id", "bits")
     ends = staged(keyed.groupBy("key").agg(F.min(row).alias("first"), F.max(row).alias("last"), F.count("*").alias("n")), "ends")
-    met = keyed.join(ends, "key").select("doc_id", "bits", F.explode(F.array("first", "last")).alias("other"))
-    groups = connected_components(met.where(_alike(F.col("bits"), F.col("other.bits"))).select("doc_id", F.col("other.doc_id").alias("other")))
+    met = keyed.join(ends, "key").select("set_id", "bits", F.explode(F.array("first", "last")).alias("other"))
+    groups = connected_components(met.where(_alike(F.col("bits"), F.col("other.bits"))).select("set_id", F.col("other.set_id").alias("other")))
 
-    grouped = keyed.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "bits", F.coalesce("component", "doc_id").alias("group"), "key")
+    grouped = keyed.join(groups, F.col("set_id") == F.col("node"), "left").select(
+        "set_id", "bits", F.coalesce("component", "set_id").alias("group"), "key")
     shared = grouped.join(ends.where("n > 2").select("key", "n"), "key")
     several = staged(shared.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key"), "open-keys")
     more = _alike_across(shared.join(several, "key"), ALIKE)
@@ -311,26 +314,32 @@ def _linked_across(sets: DataFrame, links: DataFrame) -> DataFrame:
     to blocks, which meet each other and the blocks of the largest group.
     """
     groups = connected_components(links)
-    grouped = sets.where("parts > 1").join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        F.col("bundle").alias("key"), "doc_id", F.coalesce("component", "doc_id").alias("group"), "grams")
-    hashed = staged(grouped.mapInArrow(_sharp_hashes, "key long, doc_id long, group long, bits array<long>"), "sharp-hashes")
+    grouped = sets.where("parts > 1").join(groups, F.col("set_id") == F.col("node"), "left").select(
+        F.col("bundle").alias("key"), "set_id", F.coalesce("component", "set_id").alias("group"), "grams")
+    hashed = staged(grouped.mapInArrow(_sharp_hashes, "key long, set_id long, group long, bits array<long>"), "sharp-hashes")
     near = _alike_across(hashed.join(hashed.groupBy("key").agg(F.count("*").alias("n")), "key"), SHARP_ALIKE)
-    bundles = connected_components(near.unionByName(hashed.select(F.col("doc_id").alias("a"), F.col("group").alias("b"))))
-    placed = staged(hashed.join(bundles, F.col("doc_id") == F.col("node")).select("doc_id", "group", F.col("component").alias("bundle")), "near")
+    bundles = connected_components(near.unionByName(hashed.select(F.col("set_id").alias("a"), F.col("group").alias("b"))))
+    placed = staged(hashed.join(bundles, F.col("set_id") == F.col("node")).select("set_id", "group", F.col("component").alias("bundle")), "near")
 
     sizes = placed.groupBy("bundle", "group").count().groupBy("bundle").agg(
         F.max_by("group", "count").alias("main"), F.max("count").alias("inside"), F.sum("count").alias("n")).where("inside < n")
     # Blocks of the largest group are numbered after the others.
     strays, mains = (F.ceil(n / CELL).cast("int") for n in (F.col("n") - F.col("inside"), F.col("inside")))
-    stray, turn = F.col("group") != F.col("main"), F.xxhash64("doc_id")
+    stray, turn = F.col("group") != F.col("main"), F.xxhash64("set_id")
     dealt = placed.join(sizes, "bundle").select(
-        "bundle", "doc_id", "group", stray.alias("stray"), strays.alias("strays"),
+        "bundle", "set_id", "group", stray.alias("stray"), strays.alias("strays"),
         F.when(stray, F.pmod(turn, strays)).otherwise(strays + F.pmod(turn, mains)).cast("int").alias("own"),
         F.explode(F.sequence(F.lit(0), F.when(stray, strays + mains).otherwise(strays) - 1)).alias("other"))
     asks = F.col("stray") & ((F.col("other") < F.col("own")) | (F.col("other") >= F.col("strays")))
     role = F.when(F.col("own") == F.col("other"), BOTH).when(asks, ASKS).otherwise(HELD)
-    cells = dealt.select("bundle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), role.alias("role"), "group", "doc_id")
-    return _linked(cells.join(sets.select("doc_id", "grams"), "doc_id"))
+    cells = dealt.select("bundle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), role.alias("role"), "group", "set_id")
+    return _linked(cells.join(sets.select("set_id", "grams"), "set_id"))
+
+
+def text_key() -> tuple[Column, Column]:
+    """What tells a row of documents: its doc_id (null: -1) and the hash of its text."""
+    return (F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("owner"),
+            F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash"))
 
 
 def ngram_duplicates(docs: DataFrame) -> DataFrame:
@@ -338,35 +347,46 @@ def ngram_duplicates(docs: DataFrame) -> DataFrame:
     of 0.75 or more, directly or through others.
 
     Input: doc_id, text.  Output: a row for each input row: doc_id, n_shingles,
-    component_id (smallest doc_id of its group).  Null texts and texts without
-    words have an empty set and are alone.  Other columns are ignored.
+    component_id (smallest doc_id of its group), text_hash, and kept, which marks
+    one doc_id and text of each group.  Null texts and texts without words have an
+    empty set and are alone.  Texts that share a doc_id are grouped each for
+    itself, and so are texts without one.  Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = staged(docs.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, print binary, bands array<long>, bits array<long>"), "signatures")
-    first = F.min_by(F.struct("bands", "bits"), "doc_id").alias("hashes")
+    owner, text_hash = text_key()
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_hash, owner)
+    signed = staged(docs.select("doc_id", "text", "text_hash").mapInArrow(
+        _signatures, "doc_id long, text_hash long, n_shingles long, print binary, bands array<long>, bits array<long>"), "signatures")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
     distinct = staged(
-        signed.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"), first).select("print", "doc_id", "hashes.*"), "distinct")
+        signed.where("print is not null").groupBy("print").agg(least, F.any_value(F.struct("bands", "bits")).alias("hashes")).select(
+            F.monotonically_increasing_id().alias("set_id"), "print", "first", "hashes.*"), "distinct")
     bundles = _bundles(distinct)
     sizes = bundles.groupBy("component").agg(F.ceil(F.count("*") / CELL).cast("int").alias("parts"))
-    members = staged(bundles.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("bundle"), "parts"), "bundles")
-    texts = attach(docs, members, "doc_id", "inner", 24)
-    sets = staged(texts.select("doc_id", "text").mapInArrow(_sets, "doc_id long, grams binary").dropDuplicates(["doc_id"]).join(members, "doc_id"), "ngram-sets")
+    firsts = distinct.select("set_id", F.coalesce("first.doc_id", F.lit(-1)).alias("owner"), "first.text_hash")
+    members = staged(bundles.join(sizes, "component").select(
+        F.col("node").alias("set_id"), F.col("component").alias("bundle"), "parts").join(firsts, "set_id"), "bundles")
+    texts = attach(docs, members, ["owner", "text_hash"], "inner", 40)
+    sets = staged(texts.select("set_id", "text").mapInArrow(_sets, "set_id long, grams binary").dropDuplicates(["set_id"]).join(
+        members.select("set_id", "bundle", "parts"), "set_id"), "ngram-sets")
 
     # A bundle larger than a cell is dealt to several, which share some pivots.
-    place = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    place = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     every = F.sequence(F.lit(0), F.col("parts") - 1)
-    pivot = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts") * CELL) < PIVOTS
+    pivot = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("parts") * CELL) < PIVOTS
     cells = sets.withColumn("i", F.explode(F.when(pivot, every).otherwise(F.array(place)))).withColumns(
-        {"j": F.col("i"), "role": F.lit(BOTH), "group": F.col("doc_id")})
+        {"j": F.col("i"), "role": F.lit(BOTH), "group": F.col("set_id")})
     links = staged(_linked(cells), "links")
     if not members.where("parts > 1").isEmpty():
         links = links.unionByName(_linked_across(sets, links))
-    groups = connected_components(links)
-    named = distinct.select("print", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "print", F.coalesce("component", "doc_id").alias("component"))
-    return signed.select("doc_id", "n_shingles", "print").join(named, "print", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    groups = staged(connected_components(links).join(distinct.select(F.col("set_id").alias("node"), "first"), "node"), "linked-sets")
+    leasts = groups.groupBy("component").agg(F.min("first").alias("least"))
+    named = distinct.select("print", "set_id", "first").join(
+        groups.join(leasts, "component").select(F.col("node").alias("set_id"), "least"), "set_id", "left").select(
+        "print", F.coalesce("least", "first").alias("first"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    return signed.select("doc_id", "n_shingles", "text_hash", "print").join(named, "print", "left").select(
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), "text_hash",
+        (F.col("print").isNull() | is_first).alias("kept"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -190,19 +190,20 @@ def _masked(text: str, spans: str) -> Column:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind, as in
     ``[EMAIL]``.  All columns stay; ``n_chars``, if there is one, follows the text."""
-    known = staged(personal_data(docs).where(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")).distinct(), "spans")
-    keyed = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_hash": F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))})
-    joined = attach(keyed, known, ["_doc", "_hash"], "left", 200)
-    once = joined.withColumn("_once", F.when(F.col("_spans").isNotNull(), _masked("text", "_spans")))
+    owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("owner")
+    known = staged(personal_data(docs).where(F.size("spans") > 0).select(owner, "text_hash", "spans").distinct(), "spans")
+    # The other columns travel as one, so that none can clash with those added here.
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    keyed = docs.select(others, "text", owner, F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash"))
+    once = attach(keyed, known, ["owner", "text_hash"], "left", 200).withColumn("once", F.when(F.col("spans").isNotNull(), _masked("text", "spans")))
     # A number that ran into a masked one may show its own form only now.
-    again = once.select("*", *[c.alias(f"_{k}") for k, c in zip(FORMS, base_spans(F.col("_once")), strict=True)])
-    left = F.concat(*[F.transform(f"_{k}", _with_kind(k)) for k in FORMS]).cast(KIND_SPANS)
-    masked = again.withColumn("_left", left).withColumn(
-        "text", F.when(F.col("_once").isNull(), F.col("text")).otherwise(_masked("_once", "_left")))
-    if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.col("_once").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return masked.select(*docs.columns)
+    again = once.select("*", *[c.alias(k) for k, c in zip(FORMS, base_spans(F.col("once")), strict=True)])
+    left = F.concat(*[F.transform(k, _with_kind(k)) for k in FORMS]).cast(KIND_SPANS)
+    unchanged = F.col("once").isNull()
+    masked = again.withColumn("left", left).withColumn("masked", F.when(unchanged, F.col("text")).otherwise(_masked("once", "left")))
+    follow = {"text": F.col("masked"), "n_chars": F.when(unchanged, F.col("others")["n_chars"]).otherwise(F.length("masked"))} if (
+        "n_chars" in docs.columns) else {"text": F.col("masked")}
+    return masked.select(*[follow.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
