@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parkpulse.llm.common import attach, prepare, read_table
 from parkpulse.llm.langid import UNDETERMINED, language_of, learn_languages
-from parkpulse.llm.ngram_join import ngram_duplicates
+from parkpulse.llm.ngram_join import ngram_duplicates, text_key
 from parkpulse.llm.packing import packed_sequences
 from parkpulse.llm.pii import mask_personal_data
 from parkpulse.llm.quality import learn_quality, quality_of
@@ -31,14 +31,24 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Documents whose language is found and not ambiguous."""
     prepare(spark)
     found = language_of(F.col("text"), learn_languages(docs))
-    return docs.withColumn("_found", found).where((F.col("_found.lang_pred") != UNDETERMINED) & ~F.col("_found.ambiguous")).drop("_found")
+    told = docs.select(F.struct("*").alias("doc"), found.alias("found"))
+    return told.where((F.col("found.lang_pred") != UNDETERMINED) & ~F.col("found.ambiguous")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
+    """The document with the smallest id of every group of near-duplicates, once.
+    Texts without words are no duplicates and stay."""
     prepare(spark)
-    copies = staged(ngram_duplicates(docs).where("doc_id != component_id").select("doc_id"), "copies")
-    return attach(docs, copies, "doc_id", "left_anti", 16)
+    key = ["owner", "text_hash"]
+    found = ngram_duplicates(docs).where("n_shingles > 0").groupBy(F.coalesce("doc_id", F.lit(-1)).alias("owner"), "text_hash").agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    copies = staged(found.where("not kept or n > 1").select(*key, "kept"), "copies")
+    rows = docs.select(F.struct("*").alias("doc"), *text_key())
+    single = attach(rows, copies.select(key), key, "left_anti", 32).select("doc.*")
+    repeated = copies.where("kept").select(key)
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(attach(rows, repeated, key, "left_semi", 32).dropDuplicates(key).select("doc.*"))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
