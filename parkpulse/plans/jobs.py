@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.operators import catalog as cat
-from parkpulse.operators import enrich, fetch, graph, landing, learn, names, observations, payloads, sketches, spatial, summaries
+from parkpulse.operators import (
+    changes, enrich, fetch, graph, landing, learn, names, observations, payloads, planning, sketches, spatial, summaries, upkeep,
+)
 from parkpulse.operators.flatten import catalog_parks
 from parkpulse.operators.validation import catalog_offences, wait_offences
 from parkpulse.plans import collector, incremental, layout, refresh, tables
@@ -313,10 +315,13 @@ def park_category_cube(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.category_cube(_enriched(spark, folder))
 
 
-def _local_rows(spark, folder):
+def _zones(spark, folder):
     classified = _classified_catalog(spark, folder)
-    zones = enrich.park_zones(cat.latest_parks(catalog_parks(usable(classified)), classified))
-    return enrich.local_hour_rows(ride_rows(spark, folder), zones)
+    return enrich.park_zones(cat.latest_parks(catalog_parks(usable(classified)), classified))
+
+
+def _local_rows(spark, folder):
+    return enrich.local_hour_rows(ride_rows(spark, folder), _zones(spark, folder))
 
 
 def hourly_wait_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,6 +332,11 @@ def peak_hour_per_park(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.peak_hours(_local_rows(spark, folder))
 
 
+def visit_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """For each park, when to queue for its ten most popular rides."""
+    return planning.visit_plans(_local_rows(spark, folder))
+
+
 def approx_ride_wait_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.wait_quantiles(ride_rows(spark, folder))
 
@@ -378,6 +388,21 @@ def ride_downtime_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return observations.downtime_intervals(observations.observations(ride_rows(spark, folder)))
 
 
+def park_operating_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily opening and closing of each park, derived from its rides."""
+    return upkeep.operating_hours(observations.observations(ride_rows(spark, folder)), _zones(spark, folder))
+
+
+def ride_reliability_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each ride was available while its park operated, and its downtimes."""
+    return upkeep.reliability(observations.observations(ride_rows(spark, folder)))
+
+
+def breakdown_spillover(spark: SparkSession, folder: str) -> DataFrame:
+    """Longer waits at a park's other rides while one of them is down."""
+    return upkeep.breakdown_spillover(observations.observations(ride_rows(spark, folder)))
+
+
 def ride_wait_rolling_average(spark: SparkSession, folder: str) -> DataFrame:
     return observations.rolling_average(observations.observations(ride_rows(spark, folder)))
 
@@ -394,6 +419,11 @@ def wait_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 # ---- incremental maintenance ---------------------------------------------------
 
 
+def ride_waits_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that each landed file version adds to the ride-waits table or withdraws."""
+    return changes.ride_waits_changes(wait_lines(spark, folder))
+
+
 def _table_as_of_cutoff(spark, folder, name):
     """A ride-waits table built from the landing log as it stood at the check
     cutoff (80% of the way through the landing times), standing in for the
