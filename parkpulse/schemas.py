@@ -37,6 +37,14 @@ FETCH_LOG = T.StructType(
     ]
 )
 
+WATCH_REQUESTS = T.StructType(
+    [
+        T.StructField("watch_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("park_name", T.StringType()),
+    ]
+)
+
 # Declared columns of the two bronze sources: data columns, then the five
 # string partition columns of the landing path.
 PARTITION_COLUMNS = ("year", "month", "day", "hour", "minute")
