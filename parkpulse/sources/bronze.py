@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from parkpulse import fs
 from parkpulse.schemas import BRONZE_TABLES, PARTITION_COLUMNS
-from parkpulse.session import staged
-from parkpulse.sources.landed import read_landed_folders
+from parkpulse.session import work_root
+from parkpulse.sources.landed import landed_months, read_landed_folders
 
 LANDED = "file_path STRING, lines BIGINT, bytes BIGINT"
+# Columns of both landed sources read as one table.
+SOURCE_ROWS = ["source", *PARTITION_COLUMNS, "id", "name", "lands", "rides", "parks", "corrupt"]
 
 
 def _write_files(root: str):
@@ -118,19 +120,29 @@ def register_bronze_tables(spark: SparkSession, root: str, database: str = "raw"
     )
 
 
+def _source_rows(spark: SparkSession, root: str, source: str, month: str) -> DataFrame:
+    """One month of a landed source with the columns of ``SOURCE_ROWS``."""
+    found = read_landed_folders(spark, root, source, month).withColumn("source", F.lit(source)).withColumnRenamed("park_id", "id")
+    missing = {name: F.lit(None).cast("string") for name in ("name", "lands", "rides", "parks") if name not in found.columns}
+    return found.withColumns(missing).select(*SOURCE_ROWS)
+
+
 def read_sources(spark: SparkSession, root: str, rejects: str) -> DataFrame:
     """Both landed sources as one table, a row for each line that is a JSON object.
 
     ``id`` is a waits line's park or a catalog line's own id.  Other lines are
     written to the new folder ``rejects``, with the source and folder they lie in.
+
+    Spark's driver lists all files that it reads at once, and a collector lands new
+    ones every few minutes.  So one month is read after the other.
     """
-    text = F.lit(None).cast("string")
-    waits, catalogs = (read_landed_folders(spark, root, name) for name in ("queue_times", "parks_metadata"))
-    waits = waits.select(F.lit("queue_times").alias("source"), *PARTITION_COLUMNS, F.col("park_id").alias("id"),
-                         text.alias("name"), "lands", "rides", text.alias("parks"), "corrupt")
-    catalogs = catalogs.select(F.lit("parks_metadata").alias("source"), *PARTITION_COLUMNS, "id", "name",
-                               text.alias("lands"), text.alias("rides"), "parks", "corrupt")
-    rows = staged(waits.unionByName(catalogs), "landed_rows")
+    path = f"{work_root(spark, 'landed_rows')}/table"
+    schema = ", ".join(f"{name} {'BIGINT' if name == 'id' else 'STRING'}" for name in SOURCE_ROWS)
+    spark.createDataFrame([], schema).write.parquet(path)
+    for source in BRONZE_TABLES:
+        for month in landed_months(spark, root, source):
+            _source_rows(spark, root, source, month).write.mode("append").parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
     rows.where(F.col("corrupt").isNotNull()).select("source", *PARTITION_COLUMNS, "corrupt").write.parquet(rejects)
     return rows.where(F.col("corrupt").isNull()).drop("corrupt")
 

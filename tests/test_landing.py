@@ -12,6 +12,7 @@ from parkpulse.operators.graph import components
 from parkpulse.operators.summaries import stratified_sample
 from parkpulse.plans.incremental import cutoff_at
 from parkpulse.sources import bronze
+from parkpulse.sources.landed import landed_months
 
 MINUTE = "year=2025/month=03/day=07/hour=04/minute=05"
 
@@ -109,3 +110,13 @@ def test_sample_repeats_with_any_partitioning(spark):
     rows = spark.range(3000).select((F.col("id") % 3).alias("park_id"), F.col("id").alias("line_id"))
     draws = [{r["line_id"] for r in stratified_sample(rows.repartition(n), per_group=10).collect()} for n in (1, 7)]
     assert draws[0] == draws[1] and len(draws[0]) == 30
+
+
+def test_landed_months_are_read_by_name(spark, tmp_path):
+    # Folder names as a faulty collector might spell them; one of them would also match as a pattern.
+    paths = [f"source={s}/year=2025/month={m}/day=1/hour=2/minute=3/a.json" for s in bronze.BRONZE_TABLES for m in ("1", "[12]", "2")]
+    rows = spark.createDataFrame([(p, 0, '{"park_id":1,"id":1}') for p in paths], "file_path STRING, line_no INT, line STRING")
+    bronze.land_ndjson(rows, str(tmp_path / "in")).count()
+    assert landed_months(spark, str(tmp_path / "in"), "queue_times") == ["year=2025/month=1", "year=2025/month=2", "year=2025/month=[12]"]
+    found = bronze.read_sources(spark, str(tmp_path / "in"), str(tmp_path / "out")).select("source", "month").collect()
+    assert sorted(map(tuple, found)) == sorted((s, m) for s in bronze.BRONZE_TABLES for m in ("1", "2", "[12]"))
