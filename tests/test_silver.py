@@ -128,3 +128,12 @@ def test_scan_classifies_versions(spark):
     assert got[4]["status"] == "malformed"
     assert got[5]["status"] == "bad_partition" and got[5]["snapshot_ts"] is None
     assert got[2]["snapshot_ts"] == T5
+
+
+def test_names_that_open_like_json_stay_names(spark):
+    # Made-up rides: text that looks like a list is a name, a list is none.
+    line = '{"park_id":1,"lands":[{"id":"7","name":"{new}","rides":[{"id":1,"name":"[closed] A"},{"id":[2],"name":["B"]},3]},{"rides":4},5]}'
+    lines = landed_lines(spark, [("source=queue_times/year=2025/month=03/day=07/hour=04/minute=05/a.json", [line], None)])
+    columns = ["land_id", "land_name", "ride_id", "ride_name"]
+    assert _rows(refresh.silver_ride_rows(lines), columns) == sorted(
+        [(7, "{new}", 1, "[closed] A"), (7, "{new}", None, None), (7, "{new}", None, None)], key=repr)
