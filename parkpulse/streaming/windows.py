@@ -1,16 +1,15 @@
 """Average waits per park and window, kept in the stream's own state.
 
-Each landed file has its own entry in the state: the newest version that arrived
-in time.  An entry has a timer for the moment when its window is final; it then
-gives its counts and is forgotten.  All entries of a window do so in the same
-batch, which writes the window once.
+The state holds, for each landed file, the newest version that arrived in time.
+The files of a window share a few entries, since each entry costs a call.  An entry
+has a timer for the moment when its window is final; it then gives its counts and is
+forgotten.  All entries of a window do so in the same batch, which writes the window once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from parkpulse.functions.json import as_bool, as_long, is_object_line, json_array, json_scalar, parse_line
+from parkpulse.functions.json import as_bool, as_long, is_object_line, json_scalar, parse_line
 from parkpulse.functions.time import minute_keys, partition_minute
 from parkpulse.plans import tables
 from parkpulse.schemas import LANDED_LINES, PARTITION_COLUMNS
@@ -34,39 +33,40 @@ WINDOWS = T.StructType(
         T.StructField("avg_wait", T.DoubleType()),
     ]
 )
+SHARES = 4
+"""Entries among which the files of a window are dealt."""
 PARTS = "park_id BIGINT, window_start TIMESTAMP, rides BIGINT, total BIGINT"
 
 
-def _line_counts(line: Column) -> list[Column]:
-    """park_id of a waits line, and number and summed wait of its open rides."""
-    doc = F.when(is_object_line(line), parse_line(line))
-    nested = F.transform(json_array(doc, "$.lands"), lambda land: json_array(land, "$.rides"))
-    rides = F.concat(F.array(json_array(doc, "$.rides")), F.coalesce(nested, F.array().cast("array<array<variant>>")))
-    rides = F.flatten(F.filter(rides, lambda r: r.isNotNull()))
-    wait = F.transform(rides, lambda r: F.when(as_bool(json_scalar(r, "$.is_open")), as_long(json_scalar(r, "$.wait_time"))))
-    return [as_long(json_scalar(doc, "$.park_id")).alias("park_id"), F.filter(wait, lambda w: w >= 0).alias("waits")]
+def _line_counts() -> list[Column]:
+    """park_id of a parsed waits line, and the waits of its open rides."""
+    rides = "array<struct<is_open:string,wait_time:string>>"
+    lands = F.try_variant_get("doc", "$.lands", f"array<struct<rides:{rides}>>")
+    every = F.concat(F.array(F.try_variant_get("doc", "$.rides", rides)), F.coalesce(lands["rides"], F.array().cast(f"array<{rides}>")))
+    wait = F.transform(F.flatten(F.filter(every, lambda r: r.isNotNull())), lambda r: F.when(as_bool(r["is_open"]), as_long(r["wait_time"])))
+    return [as_long(json_scalar(F.col("doc"), "$.park_id")).alias("park_id"), F.filter(wait, lambda w: w >= 0).alias("waits")]
 
 
-def _newest_version(close_after_ms: int):
-    """Keep what the newest version of a file counts; give it when the timer is due."""
+def _newest_versions(close_after_ms: int):
+    """Keep what the newest version of each file counts; give it when the timer is due."""
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        _, start = key
+        start, _ = key
+        files = json.loads(state.get[0]) if state.exists else {}
         if state.hasTimedOut:
-            parts = json.loads(state.get[1])
             state.remove()
-            yield pd.DataFrame([(int(p), start, n, total) for p, (n, total) in parts.items()], columns=["park_id", "window_start", "rides", "total"])
+            rows = [(int(p), start, n, total) for _, parts in files.values() for p, (n, total) in parts.items()]
+            yield pd.DataFrame(rows, columns=["park_id", "window_start", "rides", "total"])
             return
-        newest, kept = state.get if state.exists else (None, "{}")
-        parts = defaultdict(lambda: [0, 0], json.loads(kept))
         for batch in batches:
-            for version, park, rides, total in batch[["version", "park_id", "rides", "total"]].itertuples(index=False):
-                if newest is None or version > newest:
-                    newest, parts = int(version), defaultdict(lambda: [0, 0])
+            for path, version, park, rides, total in batch[["file_path", "version", "park_id", "rides", "total"]].itertuples(index=False):
+                if path not in files or version > files[path][0]:
+                    files[path] = (int(version), {})
+                newest, parts = files[path]
                 if version == newest and rides:
-                    part = parts[str(int(park))]
-                    part[0], part[1] = part[0] + int(rides), part[1] + int(total)
-        state.update((newest, json.dumps(parts)))
+                    n, sum_of_waits = parts.get(str(int(park)), (0, 0))
+                    parts[str(int(park))] = (n + int(rides), sum_of_waits + int(total))
+        state.update((json.dumps(files),))
         state.setTimeoutTimestamp(int(start.timestamp() * 1000) + close_after_ms)
 
     return update
@@ -96,14 +96,16 @@ def start_windowed_waits(
     final_after = window + lateness
 
     lines = stream.withWatermark("landed_at", f"{int(disorder.total_seconds())} seconds").select(
-        "file_path", "landed_at", F.timestamp_seconds(opened - F.pmod(opened, F.lit(seconds))).alias("window_start"), *_line_counts(F.col("line")))
+        "file_path", "landed_at", F.timestamp_seconds(opened - F.pmod(opened, F.lit(seconds))).alias("window_start"), "line")
     in_time = lines.where(F.col("landed_at") <= F.col("window_start") + F.expr(f"INTERVAL {int(final_after.total_seconds())} SECONDS"))
-    counted = in_time.select(
-        "file_path", "window_start", "landed_at", F.unix_micros("landed_at").alias("version"), F.coalesce("park_id", F.lit(0)).alias("park_id"),
+    # Spark can't merge steps across explode, so each line is parsed once.
+    parsed = in_time.select("*", F.explode(F.array(F.when(is_object_line(F.col("line")), parse_line(F.col("line"))))).alias("doc"))
+    counted = parsed.select("file_path", "landed_at", "window_start", *_line_counts()).select(
+        "file_path", F.pmod(F.xxhash64("file_path"), F.lit(SHARES)).alias("share"), "window_start", "landed_at", F.unix_micros("landed_at").alias("version"), F.coalesce("park_id", F.lit(0)).alias("park_id"),
         F.when(F.col("park_id").isNotNull(), F.size("waits")).otherwise(0).alias("rides"),
         F.aggregate("waits", F.lit(0).cast("bigint"), lambda total, w: total + w).alias("total"))
-    parts = counted.groupBy("file_path", "window_start").applyInPandasWithState(
-        _newest_version(int(final_after.total_seconds() * 1000)), PARTS, "version BIGINT, parts STRING", "append", GroupStateTimeout.EventTimeTimeout)
+    parts = counted.groupBy("window_start", "share").applyInPandasWithState(
+        _newest_versions(int(final_after.total_seconds() * 1000)), PARTS, "files STRING", "append", GroupStateTimeout.EventTimeTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
