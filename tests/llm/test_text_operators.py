@@ -192,7 +192,7 @@ def test_texts_between_strangers_of_a_key_are_measured(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 2, raising=False)
     ends = [[0] * 4, [0x5555555555555555] * 4]  # made-up hashes that differ from each other and from the rest
     bits = [ends[0], [-1] * 4, [0x3333333333333333] * 4, [-1] * 4, [0x3333333333333333] * 4, ends[1]]
-    distinct = spark.createDataFrame([(i, [7], b) for i, b in enumerate(bits)], "doc_id long, bands array<long>, bits array<long>")
+    distinct = spark.createDataFrame([(i, [7], b) for i, b in enumerate(bits)], "set_id long, bands array<long>, bits array<long>")
     assert {tuple(r) for r in ngram_join._bundles(distinct).collect()} == {(1, 1), (3, 1), (2, 2), (4, 2)}
 
 
