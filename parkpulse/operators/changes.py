@@ -21,11 +21,13 @@ def ride_waits_changes(lines: DataFrame) -> DataFrame:
     over all versions landed by some instant, the copies give the table as it stood.
 
     Every row counts for its own version and against the next one of its file, so
-    one aggregation compares all versions, those without rows included.
+    one aggregation compares all versions, those without rows included.  Lines are
+    dealt out by file before they are taken apart: they are far smaller than their
+    rows, which then stay where they are.
     """
     later = F.lead("landed_at").over(Window.partitionBy("file_path").orderBy("landed_at"))
     replaced = lines.select(*VERSION).distinct().withColumn("replaced_at", later).where("replaced_at IS NOT NULL")
-    rows = ride_rows(classify_wait_lines(lines)).join(small_side(replaced, "replaced_versions", 150), VERSION, "left")
+    rows = ride_rows(classify_wait_lines(lines.repartition("file_path"))).join(small_side(replaced, "replaced_versions", 150), VERSION, "left")
     change = F.struct(F.col("landed_at").alias("at"), F.lit(1).alias("copies"))
     undone = F.struct(F.col("replaced_at").alias("at"), F.lit(-1).alias("copies"))
     both = F.when(F.col("replaced_at").isNull(), F.array(change)).otherwise(F.array(change, undone))

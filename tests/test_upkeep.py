@@ -147,3 +147,11 @@ def test_changes_add_up_to_the_table_at_every_instant(spark):
                 stood[tuple(r[c] for c in RIDE_WAITS_COLUMNS)] += r["copies"]
         table = silver_ride_rows(versions_as_of(lines, instant)).select(*RIDE_WAITS_COLUMNS).collect()
         assert {k: n for k, n in stood.items() if n} == Counter(tuple(r) for r in table)
+
+
+def test_change_feed_shuffles_lines_and_not_their_rows(spark, capsys):
+    path = "source=queue_times/year=2025/month=03/day=07/hour=04/minute=05/park_1.json"
+    lines = landed_lines(spark, [(path, ['{"park_id":1,"rides":[{"id":1}]}'], None)])
+    changes.ride_waits_changes(lines).explain()
+    shuffled = [step for step in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in step]
+    assert shuffled and not any("ride_id" in step for step in shuffled)
