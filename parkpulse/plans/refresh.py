@@ -19,8 +19,7 @@ from parkpulse.schemas import (
     RIDE_WAITS_COLUMNS,
     RIDE_WAITS_TABLE,
 )
-from parkpulse.session import staged
-from parkpulse.sources.landed import classify_catalog_lines, classify_wait_lines, usable
+from parkpulse.sources.landed import classify_catalog_lines, classify_wait_lines, usable, wait_facts, with_versions
 
 # Stored beside the logical columns: the landed file each row came from, so
 # that later merges can replace a re-landed file's rows as a whole.
@@ -55,6 +54,15 @@ def silver_ride_rows(lines: DataFrame) -> DataFrame:
     return ride_rows(usable(classify_wait_lines(lines)))
 
 
+def placed_wait_lines(versioned: DataFrame) -> DataFrame:
+    """Parsed waits lines, in ranges of snapshot time and file.
+
+    The rows of such lines can be written as a clustered table without moving them:
+    lines are fewer and smaller than their rows, and ranges are found before parsing.
+    """
+    return wait_facts(versioned.repartitionByRange("snapshot_ts", "file_path"))
+
+
 def silver_park_rows(lines: DataFrame, processed_at=None) -> DataFrame:
     """Silver park rows (with document position) of the current catalog lines."""
     return catalog_parks(usable(classify_catalog_lines(lines)), processed_at)
@@ -72,18 +80,27 @@ def quarantine(offences: DataFrame, warehouse: str, source: str) -> str:
 def refresh_ride_waits(lines: DataFrame, warehouse: str, strict: bool = False, keep_rejects: bool = True) -> int:
     """Rebuild the ride-waits table from ``lines``; returns the rows written.
 
-    Strict mode fails (before anything is written) when a value does not
+    Strict mode fails (before the table changes) when a value does not
     parse or cast.  The previous table stays readable on any failure.
     """
-    # Lines are parsed once; the rows and the offences are both read from the result.
-    checked = staged(checked_ride_rows(usable(classify_wait_lines(lines))), "checked_rides")
-    offences = found_offences(checked)
-    if strict:
-        require_clean(offences, "ride waits")
-    if keep_rejects:
-        quarantine(offences, warehouse, "queue_times")
-    rows = checked.where("not of_line").select(*STORED_RIDE_WAITS.fieldNames())
-    return tables.replace(rows, waits_root(warehouse), F.to_date("timestamp"), RIDE_WAITS_CLUSTER)
+    current = placed_wait_lines(with_versions(lines).where("visible"))
+    root, stored = waits_root(warehouse), STORED_RIDE_WAITS.fieldNames()
+    if not (strict or keep_rejects):
+        return tables.replace(ride_rows(current).select(*stored), root, F.to_date("timestamp"), RIDE_WAITS_CLUSTER, placed=True)
+
+    def inspect(written: DataFrame) -> None:
+        offences = found_offences(written)
+        if strict:
+            require_clean(offences, "ride waits")
+        if keep_rejects:
+            quarantine(offences, warehouse, "queue_times")
+
+    # Lines are parsed and written once: offences lie beside the rows, and those of
+    # lines themselves have no date, so that readers of the table don't see them.
+    checked = checked_ride_rows(current).where("not of_line OR offences IS NOT NULL")
+    return tables.replace(
+        checked.select(*stored, "line_id", "offences", "of_line"), root, F.when(~F.col("of_line"), F.to_date("timestamp")),
+        RIDE_WAITS_CLUSTER, placed=True, inspect=inspect)
 
 
 def refresh_park_catalog(

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 from parkpulse import fs
 
 PART = "date"
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+"""Name that Spark gives the folder of rows without a date."""
 
 
 def _manifest_dir(root: str) -> str:
@@ -52,11 +54,13 @@ def _publish(spark: SparkSession, root: str, version: int, mapping: dict[str, st
 
 
 def _write_batch(
-    df: DataFrame, root: str, cluster_by: Iterable[str], obs: Observation
+    df: DataFrame, root: str, cluster_by: Iterable[str], obs: Observation, placed: bool = False
 ) -> tuple[str, dict[str, str]]:
     """Write ``df`` (which carries the ``date`` column) as a new batch; return the
     batch folder and the date folders it produced.  ``obs`` counts the rows as
-    they are written (placed after the range sampling, which reads the input too)."""
+    they are written (placed after the range sampling, which reads the input too),
+    and those of them that have a date.  ``placed`` rows lie in ranges of the keys
+    already and are only sorted."""
     spark = df.sparkSession
     batch = f"batch={uuid.uuid4().hex}"
     path = f"{root}/data/{batch}"
@@ -67,8 +71,11 @@ def _write_batch(
         # slice of dates (few files per date) and yields sorted files whose
         # min/max statistics allow skipping.  Keys are fine grained, so no
         # single value pins a large share of rows to one task.
-        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
+        out = out if placed else out.repartitionByRange(*keys)
+    out = out.observe(obs, F.count(F.lit(1)).alias("rows"), F.count(PART).alias("dated"))
+    if keys:
+        # The date comes first, as Spark would else sort again to write date folders.
+        out = out.sortWithinPartitions(*dict.fromkeys([PART, *keys]))
     try:
         out.write.mode("errorifexists").partitionBy(PART).parquet(path)
     except Exception:
@@ -83,17 +90,30 @@ def replace(
     root: str,
     date_of: Column,
     cluster_by: Iterable[str] = (),
+    placed: bool = False,
+    inspect: Callable[[DataFrame], None] | None = None,
 ) -> int:
     """Replace the whole table with ``df``, partitioned by ``date_of``.
 
+    ``placed`` rows lie in ranges of ``cluster_by`` already.  ``inspect`` is given the
+    written rows before the table changes; if it raises, the table stays as it was.
+    Rows without a date are then for inspection only and no part of the table.
     Returns the number of rows written (observed during the write itself).
     """
     spark = df.sparkSession
     version, _ = current_manifest(spark, root)
     obs = Observation("rows_written")
-    _, mapping = _write_batch(df.withColumn(PART, date_of), root, cluster_by, obs)
+    dated = df.withColumn(PART, date_of)
+    path, mapping = _write_batch(dated, root, cluster_by, obs, placed)
+    if inspect:
+        try:
+            inspect(spark.read.schema(dated.schema).parquet(path))
+        except Exception:
+            fs.delete_own(spark, path)
+            raise
+        mapping.pop(NO_DATE, None)
     _publish(spark, root, version + 1, mapping)
-    return int(obs.get.get("rows", 0) or 0)
+    return int(obs.get.get("dated" if inspect else "rows", 0) or 0)
 
 
 def overwrite_dates(
@@ -102,15 +122,17 @@ def overwrite_dates(
     date_of: Column,
     dates: Iterable,
     cluster_by: Iterable[str] = (),
+    placed: bool = False,
 ) -> int:
     """Replace only the given dates with the rows of ``df`` (whose dates must lie
     among them); a given date without rows is removed.  Other dates keep their
-    folders untouched.  Returns the number of rows written."""
+    folders untouched.  ``placed`` is as for :func:`replace`.  Returns the number of
+    rows written."""
     spark = df.sparkSession
     version, mapping = current_manifest(spark, root)
     touched = {str(d) for d in dates}
     obs = Observation("rows_written")
-    _, written = _write_batch(df.withColumn(PART, date_of), root, cluster_by, obs)
+    _, written = _write_batch(df.withColumn(PART, date_of), root, cluster_by, obs, placed)
     stray = set(written) - touched
     if stray:
         raise ValueError(f"rows fall on dates outside the ones being replaced: {sorted(stray)[:5]}")
