@@ -17,7 +17,7 @@ from parkpulse.functions.time import partition_minute
 from parkpulse.operators.flatten import catalog_parks, ride_rows
 from parkpulse.plans import refresh, tables
 from parkpulse.schemas import RIDE_WAITS_COLUMNS
-from parkpulse.sources.landed import classify_catalog_lines, classify_wait_lines, usable
+from parkpulse.sources.landed import classify_catalog_lines, classify_wait_lines, current_lines, usable
 
 DEFAULT_LOOKBACK = dt.timedelta(minutes=5)
 
@@ -65,8 +65,7 @@ def pruned_lines(lines: DataFrame, watermark, lookback: dt.timedelta = DEFAULT_L
 
 def incremental_scan(lines: DataFrame, watermark, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
     """Current versions with a valid minute at or after ``watermark - lookback``."""
-    classified = classify_wait_lines(pruned_lines(lines, watermark, lookback))
-    return classified.where(F.col("visible") & F.col("snapshot_ts").isNotNull())
+    return current_lines(pruned_lines(lines, watermark, lookback))
 
 
 def _touched_dates(scanned: DataFrame) -> list[str]:
@@ -78,15 +77,16 @@ def _touched_dates(scanned: DataFrame) -> list[str]:
 def merge_waits(spark: SparkSession, warehouse: str, scanned: DataFrame) -> int:
     """Replace, in the ride-waits table, every scanned file's rows by its new rows.
 
-    ``scanned`` holds classified current lines (see :func:`incremental_scan`).
-    Only the dates of scanned files are rewritten.  Returns rows written.
+    ``scanned`` holds current lines (see :func:`incremental_scan`), which are parsed
+    here, once.  Only the dates of scanned files are rewritten, and rows that stay
+    are not moved.  Returns rows written.
     """
     root = refresh.waits_root(warehouse)
     dates = _touched_dates(scanned)
     if not dates:
         return 0
     files = scanned.select("file_path").distinct()
-    new_rows = ride_rows(usable(scanned)).select(*refresh.STORED_RIDE_WAITS.fieldNames())
+    new_rows = ride_rows(refresh.placed_wait_lines(scanned)).select(*refresh.STORED_RIDE_WAITS.fieldNames())
     old = tables.read(spark, root, refresh.STORED_RIDE_WAITS, with_date=True)
     kept = (
         old.where(F.col("date").isin([dt.date.fromisoformat(d) for d in dates]))
@@ -94,7 +94,7 @@ def merge_waits(spark: SparkSession, warehouse: str, scanned: DataFrame) -> int:
         .join(files, "file_path", "left_anti")
     )
     return tables.overwrite_dates(
-        kept.unionByName(new_rows), root, F.to_date("timestamp"), dates, refresh.RIDE_WAITS_CLUSTER
+        kept.unionByName(new_rows), root, F.to_date("timestamp"), dates, refresh.RIDE_WAITS_CLUSTER, placed=True
     )
 
 

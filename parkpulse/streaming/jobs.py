@@ -27,7 +27,7 @@ from parkpulse.operators.observations import (
     turns_of_day,
 )
 from parkpulse.plans import incremental, refresh, tables
-from parkpulse.sources.landed import classify_catalog_lines, classify_wait_lines
+from parkpulse.sources.landed import classify_catalog_lines, current_lines, wait_facts
 
 FIVE_MINUTES = "5 minutes"
 
@@ -41,11 +41,6 @@ def _start(frame: DataFrame, apply, checkpoint: str, once: bool) -> StreamingQue
     return _trigger(writer, once).start()
 
 
-def _current_in_batch(batch: DataFrame, classify) -> DataFrame:
-    """Classified lines of the newest version of each file in a micro-batch."""
-    return classify(batch).where(F.col("visible") & F.col("snapshot_ts").isNotNull())
-
-
 def _live_root(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/live/{name}"
 
@@ -62,7 +57,7 @@ def start_wait_refresh(stream: DataFrame, warehouse: str, checkpoint: str, once:
         if not tables.exists(spark, refresh.waits_root(warehouse)):
             refresh.refresh_ride_waits(batch, warehouse, keep_rejects=False)
         else:
-            incremental.merge_waits(spark, warehouse, _current_in_batch(batch, classify_wait_lines))
+            incremental.merge_waits(spark, warehouse, current_lines(batch))
 
     return _start(stream, apply, checkpoint, once)
 
@@ -75,7 +70,8 @@ def start_catalog_refresh(stream: DataFrame, warehouse: str, checkpoint: str, on
         if not tables.exists(spark, refresh.catalog_root(warehouse)):
             refresh.refresh_park_catalog(batch, warehouse, keep_rejects=False)
         else:
-            incremental.merge_catalog(spark, warehouse, _current_in_batch(batch, classify_catalog_lines))
+            current = classify_catalog_lines(batch).where(F.col("visible") & F.col("snapshot_ts").isNotNull())
+            incremental.merge_catalog(spark, warehouse, current)
 
     return _start(stream, apply, checkpoint, once)
 
@@ -111,10 +107,10 @@ def _observe(batch: DataFrame, root: str) -> list[dt.date]:
     version.  Returns the dates that the batch touched.
     """
     spark = batch.sparkSession
-    scanned = _current_in_batch(batch, classify_wait_lines)
+    scanned = current_lines(batch)
     dates = _dates(scanned, "snapshot_ts")
     if dates:
-        fresh = keyed_rides(ride_rows(scanned)).groupBy("file_path", *RIDE, "timestamp").agg(
+        fresh = keyed_rides(ride_rows(wait_facts(scanned))).groupBy("file_path", *RIDE, "timestamp").agg(
             F.bool_or("is_open").alias("is_open"), F.max("wait_time").alias("wait_time")
         )
         kept = _read_dates(spark, root, OBSERVED, dates).join(scanned.select("file_path").distinct(), "file_path", "left_anti")

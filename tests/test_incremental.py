@@ -63,3 +63,8 @@ def test_reconcile_counts_differences(spark):
     rows = {str(r["day"]): (r["full_rows"], r["incremental_rows"], r["missing_rows"], r["extra_rows"])
             for r in incremental.reconcile(full, part).collect()}
     assert rows == {"2025-03-07": (4, 4, 0, 0), "2025-03-08": (2, 0, 2, 0)}
+
+
+def test_scan_finds_files_without_parsing_lines(spark):
+    scanned = incremental.incremental_scan(_files(spark, ["park_10.json"], L0), None)
+    assert "parseJson" not in scanned._jdf.queryExecution().optimizedPlan().toString()
