@@ -17,7 +17,7 @@ from parkpulse.functions.time import partition_minute
 from parkpulse.operators.flatten import catalog_parks, ride_rows
 from parkpulse.plans import refresh, tables
 from parkpulse.schemas import RIDE_WAITS_COLUMNS
-from parkpulse.sources.landed import classify_catalog_lines, classify_wait_lines, current_lines, usable
+from parkpulse.sources.landed import classify_catalog_lines, current_lines, usable, with_versions
 
 DEFAULT_LOOKBACK = dt.timedelta(minutes=5)
 
@@ -147,8 +147,10 @@ def backfill_waits(lines: DataFrame, warehouse: str, first: dt.date, last: dt.da
     lo = F.lit(dt.datetime.combine(first, dt.time(), dt.UTC)).cast("timestamp")
     hi = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), dt.UTC)).cast("timestamp")
     in_range = lines.where((partition_minute() >= lo) & (partition_minute() < hi))
-    rows = ride_rows(usable(classify_wait_lines(in_range))).select(*refresh.STORED_RIDE_WAITS.fieldNames())
-    return tables.overwrite_dates(rows, refresh.waits_root(warehouse), F.to_date("timestamp"), days, refresh.RIDE_WAITS_CLUSTER)
+    current = refresh.placed_wait_lines(with_versions(in_range).where("visible"))
+    rows = ride_rows(current).select(*refresh.STORED_RIDE_WAITS.fieldNames())
+    return tables.overwrite_dates(
+        rows, refresh.waits_root(warehouse), F.to_date("timestamp"), days, refresh.RIDE_WAITS_CLUSTER, placed=True)
 
 
 def reconcile(full: DataFrame, incremental: DataFrame) -> DataFrame:
