@@ -32,12 +32,20 @@ def observations(rows: DataFrame) -> DataFrame:
 
 
 def _latest(rows: DataFrame, *per: Column) -> DataFrame:
-    """What the rows at a ride's greatest timestamp say, for each value of ``per``."""
-    per_ts = keyed_rides(rows).groupBy(*RIDE, "timestamp").agg(
-        F.bool_or("is_open").alias("is_open"), F.max("wait_time").alias("wait_time")
-    )
-    latest = per_ts.groupBy(*RIDE, *per).agg(F.max_by(F.struct("timestamp", "is_open", "wait_time"), "timestamp").alias("b"))
-    return latest.select(*RIDE, "b.*")
+    """What the rows at a ride's greatest timestamp say, for each value of ``per``.
+
+    Time and value are packed into one number, so that the greatest number has the
+    greatest value at the greatest time.  Spark then keeps a few numbers per ride in
+    memory; it would sort all rows to compare structs.
+    """
+    micros = F.unix_micros("timestamp")
+    state = F.when(F.col("is_open"), 2).when(~F.col("is_open"), 1).otherwise(0)
+    wait = F.coalesce(F.col("wait_time").cast("decimal(20,0)"), F.lit(str(-(2**63) - 1)).cast("decimal(20,0)"))
+    at_wait = micros.cast("decimal(17,0)") * F.lit(str(2**64)).cast("decimal(20,0)") + wait
+    latest = keyed_rides(rows).groupBy(*RIDE, *per).agg(
+        F.max("timestamp").alias("timestamp"), F.max(micros * 4 + state).alias("s"), F.max_by("wait_time", at_wait).alias("wait_time"))
+    last_state = F.pmod("s", F.lit(4))
+    return latest.select(*RIDE, "timestamp", F.when(last_state > 0, last_state == 2).alias("is_open"), "wait_time")
 
 
 def current_board(rows: DataFrame) -> DataFrame:
