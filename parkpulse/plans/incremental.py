@@ -65,7 +65,7 @@ def pruned_lines(lines: DataFrame, watermark, lookback: dt.timedelta = DEFAULT_L
 
 def incremental_scan(lines: DataFrame, watermark, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
     """Current versions with a valid minute at or after ``watermark - lookback``."""
-    return current_lines(pruned_lines(lines, watermark, lookback))
+    return current_lines(pruned_lines(lines, watermark, lookback), spread=False)
 
 
 def _touched_dates(scanned: DataFrame) -> list[str]:
@@ -147,7 +147,7 @@ def backfill_waits(lines: DataFrame, warehouse: str, first: dt.date, last: dt.da
     lo = F.lit(dt.datetime.combine(first, dt.time(), dt.UTC)).cast("timestamp")
     hi = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), dt.UTC)).cast("timestamp")
     in_range = lines.where((partition_minute() >= lo) & (partition_minute() < hi))
-    current = refresh.placed_wait_lines(with_versions(in_range).where("visible"))
+    current = refresh.placed_wait_lines(with_versions(in_range, spread=False).where("visible"))
     rows = ride_rows(current).select(*refresh.STORED_RIDE_WAITS.fieldNames())
     return tables.overwrite_dates(
         rows, refresh.waits_root(warehouse), F.to_date("timestamp"), days, refresh.RIDE_WAITS_CLUSTER, placed=True)

@@ -19,7 +19,7 @@ from parkpulse.schemas import (
     RIDE_WAITS_COLUMNS,
     RIDE_WAITS_TABLE,
 )
-from parkpulse.sources.landed import classify_catalog_lines, classify_wait_lines, usable, wait_facts, with_versions
+from parkpulse.sources.landed import classify_catalog_lines, classify_wait_lines, line_parts, usable, wait_facts, with_versions
 
 # Stored beside the logical columns: the landed file each row came from, so
 # that later merges can replace a re-landed file's rows as a whole.
@@ -59,8 +59,9 @@ def placed_wait_lines(versioned: DataFrame) -> DataFrame:
 
     The rows of such lines can be written as a clustered table without moving them:
     lines are fewer and smaller than their rows, and ranges are found before parsing.
+    A range holds a bounded number of lines, however long the history is.
     """
-    return wait_facts(versioned.repartitionByRange("snapshot_ts", "file_path"))
+    return wait_facts(versioned.repartitionByRange(line_parts(versioned), "snapshot_ts", "file_path"))
 
 
 def silver_park_rows(lines: DataFrame, processed_at=None) -> DataFrame:
@@ -83,7 +84,7 @@ def refresh_ride_waits(lines: DataFrame, warehouse: str, strict: bool = False, k
     Strict mode fails (before the table changes) when a value does not
     parse or cast.  The previous table stays readable on any failure.
     """
-    current = placed_wait_lines(with_versions(lines).where("visible"))
+    current = placed_wait_lines(with_versions(lines, spread=False).where("visible"))
     root, stored = waits_root(warehouse), STORED_RIDE_WAITS.fieldNames()
     if not (strict or keep_rejects):
         return tables.replace(ride_rows(current).select(*stored), root, F.to_date("timestamp"), RIDE_WAITS_CLUSTER, placed=True)
