@@ -156,11 +156,20 @@ def backfill_waits(lines: DataFrame, warehouse: str, first: dt.date, last: dt.da
 def reconcile(full: DataFrame, incremental: DataFrame) -> DataFrame:
     """Per UTC date: rows of each table and the multiset differences of whole
     ten-column tuples (NULL equal to NULL).  A signed count per tuple replaces
-    a null-safe join."""
-    signed = full.select(*RIDE_WAITS_COLUMNS, F.lit(1).alias("f"), F.lit(0).alias("i")).unionByName(
-        incremental.select(*RIDE_WAITS_COLUMNS, F.lit(0).alias("f"), F.lit(1).alias("i"))
+    a null-safe join.
+
+    Rows of one ride at one snapshot are told apart by two 64-bit hashes of their other
+    columns, and of which of these are NULL (a hash passes over NULLs).  So no
+    names are shuffled.
+    """
+    keys = ["timestamp", "park_id", "ride_id"]
+    rest = [name for name in RIDE_WAITS_COLUMNS if name not in keys]
+    content = [*rest, *[F.col(name).isNull() for name in rest]]
+    hashes = [F.xxhash64(F.lit(seed), *content).alias(f"h{seed}") for seed in (1, 2)]
+    signed = full.select(*keys, *hashes, F.lit(1).alias("f"), F.lit(0).alias("i")).unionByName(
+        incremental.select(*keys, *hashes, F.lit(0).alias("f"), F.lit(1).alias("i"))
     )
-    per_tuple = signed.groupBy(*RIDE_WAITS_COLUMNS).agg(F.sum("f").alias("f"), F.sum("i").alias("i"))
+    per_tuple = signed.groupBy(*keys, "h1", "h2").agg(F.sum("f").alias("f"), F.sum("i").alias("i"))
     return per_tuple.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.sum("f").cast("bigint").alias("full_rows"),
         F.sum("i").cast("bigint").alias("incremental_rows"),

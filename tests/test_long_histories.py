@@ -35,3 +35,13 @@ def test_lines_are_parsed_in_more_parts_when_there_are_more(spark, stored, monke
     assert dealt == ["40"]
     placed = refresh.placed_wait_lines(landed.with_versions(lines, spread=False))
     assert re.findall(r"partitioning\(.*?, (\d+)\), REPARTITION_BY_NUM", _plan(placed)) == ["40"]
+
+
+def test_reconciling_shuffles_no_names_and_tells_nulls_apart(spark):
+    lines = landed_lines(spark, [(p, ls, None) for p, ls in WAIT_FILES])
+    rows = refresh.silver_ride_rows(lines)
+    assert not re.search(r"hashpartitioning\([^)]*ride_name", _plan(incremental.reconcile(rows, rows)))
+    # Made-up rows: the same text stands for the land in one and for the ride in the other.
+    one = rows.limit(1).withColumns({"land_name": F.lit("X"), "ride_name": F.lit(None).cast("string")})
+    other = one.withColumns({"land_name": F.lit(None).cast("string"), "ride_name": F.lit("X")})
+    assert [tuple(r)[1:] for r in incremental.reconcile(one, other).collect()] == [(1, 1, 1, 1)]
