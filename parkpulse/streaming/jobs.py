@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parkpulse.operators import fetch
-from parkpulse.operators.flatten import ride_rows
+from parkpulse.operators.flatten import observed_rides
 from parkpulse.operators.observations import (
-    RIDE,
     current_board,
     keyed_rides,
     last_of_day,
@@ -27,7 +26,7 @@ from parkpulse.operators.observations import (
     turns_of_day,
 )
 from parkpulse.plans import incremental, refresh, tables
-from parkpulse.sources.landed import classify_catalog_lines, current_lines, wait_facts
+from parkpulse.sources.landed import classify_catalog_lines, current_lines
 
 FIVE_MINUTES = "5 minutes"
 
@@ -57,7 +56,7 @@ def start_wait_refresh(stream: DataFrame, warehouse: str, checkpoint: str, once:
         if not tables.exists(spark, refresh.waits_root(warehouse)):
             refresh.refresh_ride_waits(batch, warehouse, keep_rejects=False)
         else:
-            incremental.merge_waits(spark, warehouse, current_lines(batch))
+            incremental.merge_waits(spark, warehouse, current_lines(batch, spread=False))
 
     return _start(stream, apply, checkpoint, once)
 
@@ -104,15 +103,14 @@ def _observe(batch: DataFrame, root: str) -> list[dt.date]:
     """Replace, file by file, what the table under ``root`` holds of each ride.
 
     A ride that a re-landed file no longer reports goes with the file's earlier
-    version.  Returns the dates that the batch touched.
+    version.  A ride that a file reports twice has two rows; the summaries unite them,
+    so that rows are written where their lines are parsed.  Returns the dates that the batch touched.
     """
     spark = batch.sparkSession
     scanned = current_lines(batch)
     dates = _dates(scanned, "snapshot_ts")
     if dates:
-        fresh = keyed_rides(ride_rows(wait_facts(scanned))).groupBy("file_path", *RIDE, "timestamp").agg(
-            F.bool_or("is_open").alias("is_open"), F.max("wait_time").alias("wait_time")
-        )
+        fresh = keyed_rides(observed_rides(refresh.placed_wait_lines(scanned))).select(*OBSERVED.fieldNames())
         kept = _read_dates(spark, root, OBSERVED, dates).join(scanned.select("file_path").distinct(), "file_path", "left_anti")
         tables.overwrite_dates(kept.unionByName(fresh), root, F.to_date("timestamp"), dates)
     return dates

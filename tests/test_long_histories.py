@@ -45,3 +45,15 @@ def test_reconciling_shuffles_no_names_and_tells_nulls_apart(spark):
     one = rows.limit(1).withColumns({"land_name": F.lit("X"), "ride_name": F.lit(None).cast("string")})
     other = one.withColumns({"land_name": F.lit(None).cast("string"), "ride_name": F.lit("X")})
     assert [tuple(r)[1:] for r in incremental.reconcile(one, other).collect()] == [(1, 1, 1, 1)]
+
+
+def test_observed_rides_leave_names_in_the_lines(spark, stored):
+    board = batch.current_wait_board(spark, stored)
+    assert "last_updated" not in _plan(board) and board.first()["wait_time"] == 5
+
+
+def test_live_rows_are_written_where_they_are_parsed(spark, stored, warehouse, monkeypatch):
+    plans, write = [], live.tables.overwrite_dates
+    monkeypatch.setattr(live.tables, "overwrite_dates", lambda df, *args: plans.append(_plan(df)) or write(df, *args))
+    live._observe(batch.wait_lines(spark, stored), warehouse)
+    assert len(plans) == 1 and "max(wait_time" not in plans[0]
