@@ -54,6 +54,9 @@ def reliability(obs: DataFrame) -> DataFrame:
         F.coalesce("downtimes", F.lit(0)).alias("downtimes"), "mean_minutes")
 
 
+PAIRS_AT_ONCE = 200_000
+"""Pairs of rides that are compared in one step."""
+
 PAIR_WAITS = "park_id BIGINT, ride_id BIGINT, other_ride_id BIGINT, hour INT, down BIGINT, down_wait DOUBLE, up BIGINT, up_wait DOUBLE"
 
 
@@ -68,15 +71,19 @@ def _pair_waits(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
     state = rows["state"].to_numpy(dtype=bool)
     closed[at, ride], opened[at, ride] = ~state, state
     known[at, ride], wait[at, ride] = rows["wait"].notna(), rows["wait"].fillna(0)
-    # One ride at a time, so that memory grows with the rides and not their pairs.
-    for i in np.flatnonzero(closed.any(axis=0) | opened.any(axis=0)):
-        down, up = closed[:, i] @ known, opened[:, i] @ known
-        met = np.flatnonzero((down + up > 0) & (np.arange(len(rides)) != i))
-        if len(met):
+    # Some rides at a time, so that memory doesn't grow with the pairs of a large park.
+    step = max(1, PAIRS_AT_ONCE // len(rides))
+    for first in range(0, len(rides), step):
+        some = slice(first, first + step)
+        down, up = closed[:, some].T @ known, opened[:, some].T @ known
+        i, other = np.nonzero(down + up)
+        apart = i + first != other
+        i, other = i[apart], other[apart]
+        if len(i):
             yield pd.DataFrame({
-                "park_id": park, "ride_id": rides[i], "other_ride_id": rides[met], "hour": hour,
-                "down": down[met].astype(np.int64), "down_wait": (closed[:, i] @ wait)[met],
-                "up": up[met].astype(np.int64), "up_wait": (opened[:, i] @ wait)[met]})
+                "park_id": park, "ride_id": rides[i + first], "other_ride_id": rides[other], "hour": hour,
+                "down": down[i, other].astype(np.int64), "down_wait": (closed[:, some].T @ wait)[i, other],
+                "up": up[i, other].astype(np.int64), "up_wait": (opened[:, some].T @ wait)[i, other]})
 
 
 def breakdown_spillover(obs: DataFrame) -> DataFrame:

@@ -57,3 +57,14 @@ def test_live_rows_are_written_where_they_are_parsed(spark, stored, warehouse, m
     monkeypatch.setattr(live.tables, "overwrite_dates", lambda df, *args: plans.append(_plan(df)) or write(df, *args))
     live._observe(batch.wait_lines(spark, stored), warehouse)
     assert len(plans) == 1 and "max(wait_time" not in plans[0]
+
+
+def test_pairs_of_rides_are_counted_together(monkeypatch):
+    rows = pd.DataFrame({"timestamp": [1, 1, 1, 2, 2, 2], "ride_id": [5, 6, 7] * 2, "state": [False, True, True, True, True, False],
+                         "wait": [None, 10, 20, 5, 30, None]})
+    together = list(upkeep._pair_waits((1, 4, 0), iter([rows])))
+    assert len(together) == 1 and len(together[0]) == 6
+    monkeypatch.setattr(upkeep, "PAIRS_AT_ONCE", 1)
+    apart = list(upkeep._pair_waits((1, 4, 0), iter([rows])))
+    assert len(apart) == 3
+    pd.testing.assert_frame_equal(pd.concat(apart, ignore_index=True), together[0])
