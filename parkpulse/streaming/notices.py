@@ -32,7 +32,7 @@ def start_park_openings(stream: DataFrame, warehouse: str, checkpoint: str, once
     file are expected in landing order."""
 
     def opened(rows: DataFrame) -> DataFrame:
-        return observations(rows).where("state").groupBy("park_id", "timestamp").agg(F.count(F.lit(1)).alias("rides_open"))
+        return observations(rows.where("is_open")).groupBy("park_id", "timestamp").agg(F.count(F.lit(1)).alias("rides_open"))
 
     return _start_daily(stream, _live_root(warehouse, "park_openings"), OPENED, opened, checkpoint, once)
 
