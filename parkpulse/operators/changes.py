@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parkpulse.operators.flatten import ride_rows
 from parkpulse.schemas import RIDE_WAITS_COLUMNS
 from parkpulse.session import small_side
-from parkpulse.sources.landed import classify_wait_lines
+from parkpulse.sources.landed import with_versions
 
 VERSION = ["file_path", "landed_at"]
 
@@ -27,7 +27,7 @@ def ride_waits_changes(lines: DataFrame) -> DataFrame:
     """
     later = F.lead("landed_at").over(Window.partitionBy("file_path").orderBy("landed_at"))
     replaced = lines.select(*VERSION).distinct().withColumn("replaced_at", later).where("replaced_at IS NOT NULL")
-    rows = ride_rows(classify_wait_lines(lines.repartition("file_path"))).join(small_side(replaced, "replaced_versions", 150), VERSION, "left")
+    rows = ride_rows(with_versions(lines.repartition("file_path"))).join(small_side(replaced, "replaced_versions", 150), VERSION, "left")
     change = F.struct(F.col("landed_at").alias("at"), F.lit(1).alias("copies"))
     undone = F.struct(F.col("replaced_at").alias("at"), F.lit(-1).alias("copies"))
     both = F.when(F.col("replaced_at").isNull(), F.array(change)).otherwise(F.array(change, undone))

@@ -19,7 +19,7 @@ from parkpulse.schemas import (
     RIDE_WAITS_COLUMNS,
     RIDE_WAITS_TABLE,
 )
-from parkpulse.sources.landed import classify_catalog_lines, classify_wait_lines, line_parts, usable, wait_facts, with_versions
+from parkpulse.sources.landed import classify_catalog_lines, line_parts, usable, with_versions
 
 # Stored beside the logical columns: the landed file each row came from, so
 # that later merges can replace a re-landed file's rows as a whole.
@@ -51,17 +51,17 @@ def catalog_root(warehouse: str) -> str:
 
 def silver_ride_rows(lines: DataFrame) -> DataFrame:
     """Silver ride rows (with ``file_path``) of the current landed waits lines."""
-    return ride_rows(usable(classify_wait_lines(lines)))
+    return ride_rows(usable(with_versions(lines)))
 
 
 def placed_wait_lines(versioned: DataFrame) -> DataFrame:
-    """Parsed waits lines, in ranges of snapshot time and file.
+    """Waits lines in ranges of snapshot time and file, not parsed yet.
 
     The rows of such lines can be written as a clustered table without moving them:
     lines are fewer and smaller than their rows, and ranges are found before parsing.
     A range holds a bounded number of lines, however long the history is.
     """
-    return wait_facts(versioned.repartitionByRange(line_parts(versioned), "snapshot_ts", "file_path"))
+    return versioned.repartitionByRange(line_parts(versioned), "snapshot_ts", "file_path")
 
 
 def silver_park_rows(lines: DataFrame, processed_at=None) -> DataFrame:
